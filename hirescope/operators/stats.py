@@ -93,9 +93,8 @@ def spearman_pairs(df: DataFrame, features: list[str]) -> DataFrame:
     vy = F.col("syy") - F.col("sy") * F.col("sy") / N
     eps = 1e-9
     rho = F.when((N >= 2) & (vx > eps) & (vy > eps), cov / F.sqrt(vx * vy))
-    rho = F.when(F.col("a") == F.col("b"), F.when(rho.isNotNull(), F.lit(1.0))).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), rho))
-    )
+    clamped = F.when(rho.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), rho)))
+    rho = F.when(F.col("a") == F.col("b"), F.when(rho.isNotNull(), F.lit(1.0))).otherwise(clamped)
     upper = s.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), rho.alias("rho"))
     lower = upper.where(F.col("feature_a") != F.col("feature_b")).select(
         F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "rho"

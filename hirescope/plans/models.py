@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.operators import feed as FD
+from hirescope.operators import kmeans as KM
 from hirescope.operators import ml as M
 from hirescope.operators.skills import load_vocabulary
 from hirescope.operators.stats import with_scalars
@@ -120,20 +121,36 @@ def _segment_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = zscore(rows, "salary_f", "salary_z")
     rows = zscore(rows, "_k", "skills_z")
     arr = F.concat(F.array(F.col("experience_z"), F.col("salary_z"), F.col("skills_z")), F.col("level_onehot").cast("array<double>"))
-    return M.assemble(rows.select("job_id", arr.alias("_arr")), "_arr").checkpoint()
+    return rows.select("job_id", arr.alias("features")).checkpoint()
+
+
+_CLUSTERED: dict = {}
+
+
+def _clustered(spark: SparkSession, base_dir: str, name: str, vectors_of) -> DataFrame:
+    """(job_id, features, cluster) from the best of twenty seeded k-means
+    starts, fitted once per input and session."""
+    key = (spark.sparkContext.applicationId, name, base_dir, _input_key(base_dir))
+    if key not in _CLUSTERED:
+        vectors = vectors_of(spark, base_dir)
+        centres, _cost = KM.fit_multi_start(vectors, "job_id", "features", k=4, starts=20, seed=42)
+        _CLUSTERED[key] = KM.assign_clusters(vectors, "features", centres).checkpoint()
+    return _CLUSTERED[key]
+
+
+def _input_key(base_dir: str) -> str:
+    from hirescope.plans.analysis import _input_version
+
+    return _input_version(base_dir, ["postings_raw", "feed_postings", "rule_keywords", "skill_terms"])
 
 
 def kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    vectors = _segment_vectors(spark, base_dir)
-    model = M.best_kmeans(vectors)
-    return model.transform(vectors).select("job_id", F.col("cluster").cast("int").alias("cluster"))
+    return _clustered(spark, base_dir, "feed", _segment_vectors).select("job_id", "cluster")
 
 
 def projection_2d(spark: SparkSession, base_dir: str) -> DataFrame:
-    vectors = _segment_vectors(spark, base_dir)
-    model = M.best_kmeans(vectors)
-    clustered = model.transform(vectors)
-    return M.pca_2d(clustered).select("job_id", F.col("cluster").cast("int").alias("cluster"), "pc1", "pc2")
+    clustered = M.assemble(_clustered(spark, base_dir, "feed", _segment_vectors), "features", "_vec")
+    return M.pca_2d(clustered, "_vec").select("job_id", "cluster", "pc1", "pc2")
 
 
 def cluster_means_2d(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,11 +237,9 @@ def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return filled.select("job_id", F.concat(*parts).alias("features"))
 
 
-def _segment_model(spark: SparkSession, base_dir: str):
+def _posting_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    vectors = M.assemble(feature_vectors(spark, base_dir).withColumnRenamed("features", "_arr"), "_arr").drop("_arr").checkpoint()
-    model = M.best_kmeans(vectors)
-    return vectors, model
+    return feature_vectors(spark, base_dir).checkpoint()
 
 
 def _named_clusters(spark: SparkSession, base_dir: str, clustered: DataFrame) -> DataFrame:
@@ -250,10 +265,9 @@ def _named_clusters(spark: SparkSession, base_dir: str, clustered: DataFrame) ->
 
 def posting_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four named clusters of clean postings with a 2-D principal-component map."""
-    vectors, model = _segment_model(spark, base_dir)
-    clustered = model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
+    clustered = _clustered(spark, base_dir, "postings", _posting_vectors)
     names = _named_clusters(spark, base_dir, clustered)
-    mapped = M.pca_2d(clustered)
+    mapped = M.pca_2d(M.assemble(clustered, "features", "_vec"), "_vec")
     return mapped.join(F.broadcast(names), "cluster").select("job_id", "cluster", "cluster_name", "pc1", "pc2")
 
 
