@@ -173,3 +173,16 @@ def approx_salary_quantiles(spark: SparkSession, base_dir: str, rank_error: floa
     return agg.select("level", "n", q.alias("_q")).select(
         "level", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")
     )
+
+
+# Reference SQL (DuckDB dialect): the current version of every feed job.
+CURRENT_FEED_VERSIONS_SQL = """
+SELECT job_id,
+       arg_max(source, fetched_at) AS source,
+       arg_max(job_title, fetched_at) AS job_title,
+       arg_max(salary_avg, fetched_at) AS salary_avg,
+       max(fetched_at) AS fetched_at,
+       count(DISTINCT fetched_at) AS version_count,
+       min(fetched_at) AS first_fetched_at
+FROM feed_postings GROUP BY job_id
+"""
