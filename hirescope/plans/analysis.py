@@ -8,20 +8,15 @@ folder and reads them back, which also cuts the lineage of every analysis.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions.rules import load_rulebook
 from hirescope.operators import skills as K
 from hirescope.operators import standardize as S
 from hirescope.operators import stats as ST
 from hirescope.operators.clean import CLEAN_COLUMNS, to_clean_columns, dedup_standardized
 from hirescope.plans.postings import landed_lines, standardized
-from hirescope.session import checkpoint_root
-from hirescope.sources.tables import table_path
+from hirescope.plans.store import input_version, materialized
 
 # Seniority levels in display order.
 LEVEL_ORDER = ["Intern/Fresher", "Junior", "Middle", "Senior", "Lead", "Manager", "Unknown"]
@@ -42,39 +37,19 @@ GROUP_MEAN_COLUMNS = [
 # Features correlated pair by pair.
 SPEARMAN_FEATURES = ["experience_years", "skills_count", "requires_english"] + ["has_" + g for g in K.FLAG_GROUPS]
 
-_TABLES: dict = {}
+def posting_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(clean, features) tables, materialised once per input version."""
+    inputs = ["postings_raw", "rule_keywords", "skill_terms"]
 
+    def build_clean() -> DataFrame:
+        return to_clean_columns(dedup_standardized(standardized(spark, base_dir)))
 
-def _input_version(base_dir: str, names: list[str]) -> str:
-    parts = []
-    for n in names:
-        p = table_path(base_dir, n)
-        try:
-            st = os.stat(p)
-            parts.append(f"{p}:{st.st_mtime_ns}:{st.st_size}")
-        except OSError:
-            parts.append(f"{p}:?")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    clean = materialized(spark, base_dir, "clean", inputs, build_clean)
 
+    def build_features() -> DataFrame:
+        return K.add_skill_features(clean, K.load_vocabulary(spark, base_dir))
 
-def posting_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(clean, features) tables, materialised once per input version."""
-    root = checkpoint_root(spark)
-    version = _input_version(base_dir, ["postings_raw", "rule_keywords", "skill_terms"])
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), version)
-    if key in _TABLES:
-        return _TABLES[key]
-    folder = os.path.join(root, f"postings-{version}-{spark.sparkContext.applicationId}")
-    rules = load_rulebook(spark, base_dir)
-    vocab = K.load_vocabulary(spark, base_dir)
-    clean = to_clean_columns(dedup_standardized(S.standardize_postings(landed_lines(spark, base_dir), rules)))
-    clean.write.mode("overwrite").parquet(os.path.join(folder, "clean"))
-    clean = spark.read.parquet(os.path.join(folder, "clean"))
-    feats = K.add_skill_features(clean, vocab)
-    feats.write.mode("overwrite").parquet(os.path.join(folder, "features"))
-    feats = spark.read.parquet(os.path.join(folder, "features"))
-    _TABLES[key] = (clean, feats)
-    return clean, feats
+    return clean, materialized(spark, base_dir, "features", inputs, build_features)
 
 
 def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,9 +73,14 @@ def posting_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _line_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    vocab = K.load_vocabulary(spark, base_dir)
-    lines = S.normalize_lines(landed_lines(spark, base_dir))
-    return K.add_skill_features(lines.select("source_file", "line_no", "job_title", "tech_stack", "job_description"), vocab)
+    """Skill features of every landed line, materialised once per input version."""
+
+    def build() -> DataFrame:
+        vocab = K.load_vocabulary(spark, base_dir)
+        lines = standardized(spark, base_dir).select("source_file", "line_no", "job_title", "tech_stack", "job_description")
+        return K.add_skill_features(lines, vocab).drop("job_title", "tech_stack", "job_description")
+
+    return materialized(spark, base_dir, "line_features", ["postings_raw", "rule_keywords", "skill_terms"], build)
 
 
 def skill_list(spark: SparkSession, base_dir: str) -> DataFrame:

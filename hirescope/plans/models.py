@@ -139,9 +139,9 @@ def _clustered(spark: SparkSession, base_dir: str, name: str, vectors_of) -> Dat
 
 
 def _input_key(base_dir: str) -> str:
-    from hirescope.plans.analysis import _input_version
+    from hirescope.plans.store import input_version
 
-    return _input_version(base_dir, ["postings_raw", "feed_postings", "rule_keywords", "skill_terms"])
+    return input_version(base_dir, ["postings_raw", "feed_postings", "rule_keywords", "skill_terms"])
 
 
 def kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from hirescope.operators import standardize as S
 from hirescope.operators.clean import clean_postings, dedup_standardized
 from hirescope.operators.dedup import exact_dedup, fuzzy_dedup, fuzzy_pairs
 from hirescope.operators.landing import board_from_stem, crawl_time_from_stem, file_stem, land_lines
+from hirescope.plans.store import materialized
 from hirescope.sources.tables import read_table
 
 KEY = ["source_file", "line_no"]
@@ -26,7 +27,12 @@ def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standardized(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.standardize_postings(landed_lines(spark, base_dir), load_rulebook(spark, base_dir))
+    """Every per-line derived column, materialised once per input version."""
+
+    def build() -> DataFrame:
+        return S.standardize_postings(landed_lines(spark, base_dir), load_rulebook(spark, base_dir))
+
+    return materialized(spark, base_dir, "standardized", ["postings_raw", "rule_keywords"], build)
 
 
 def ingest_raw_postings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,34 +57,16 @@ def file_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _distinct_raw(spark: SparkSession, base_dir: str, cols: list[str]) -> DataFrame:
-    """Distinct landed lines restricted to ``cols`` (no numbering needed)."""
-    raw = read_table(spark, base_dir, "postings_raw")
-    present = set(raw.columns)
-    sel = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in cols]
-    return raw.select(*KEY, *sel).dropDuplicates(KEY)
-
-
 def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    cols = S.FREE_TEXT_COLUMNS
-    return _distinct_raw(spark, base_dir, cols).select(*KEY, *[T.normalize(F.col(c)).alias(c) for c in cols])
+    return _std_select(spark, base_dir, {c: c for c in S.FREE_TEXT_COLUMNS})
 
 
 def slug_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = _distinct_raw(spark, base_dir, ["job_title", "company_name", "location"])
-    return df.select(
-        *KEY,
-        T.slug(T.normalize(F.col("job_title"))).alias("title_slug"),
-        T.slug(T.normalize(F.col("company_name"))).alias("company_key"),
-        T.slug(T.normalize(F.col("location"))).alias("location_slug"),
-    )
+    return _std_select(spark, base_dir, {"title_slug": "title_slug", "company_key": "company_key", "location_slug": "location_slug"})
 
 
 def location_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
-    rules = load_rulebook(spark, base_dir)
-    df = _distinct_raw(spark, base_dir, ["location"]).select(*KEY, T.normalize(F.col("location")).alias("loc"))
-    loc = S.location_columns(S.location_places(F.col("loc"), rules))
-    return df.select(*KEY, *[loc[c].alias(c) for c in ["location_list", "primary_city", "location_bucket", "is_multi_location"]])
+    return _std_select(spark, base_dir, {c: c for c in ["location_list", "primary_city", "location_bucket", "is_multi_location"]})
 
 
 def _std_select(spark: SparkSession, base_dir: str, cols: dict) -> DataFrame:
@@ -87,24 +75,11 @@ def _std_select(spark: SparkSession, base_dir: str, cols: dict) -> DataFrame:
 
 
 def remote_option(spark: SparkSession, base_dir: str) -> DataFrame:
-    rules = load_rulebook(spark, base_dir)
-    df = _distinct_raw(spark, base_dir, ["remote_option", "job_title", "job_description"])
-    df = df.select(*KEY, *[T.normalize(F.col(c)).alias(c) for c in ["remote_option", "job_title", "job_description"]])
-    label = S.remote_option(
-        T.slug(F.col("remote_option")),
-        T.slug(F.concat_ws(" ", F.col("job_title"), F.col("job_description"))),
-        rules,
-    )
-    return df.select(*KEY, label.alias("remote_option"))
+    return _std_select(spark, base_dir, {"remote_option": "remote_label"})
 
 
 def salary_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = _distinct_raw(spark, base_dir, ["salary_min", "salary_max"])
-    return df.select(
-        *KEY,
-        S.salary_amount(F.col("salary_min")).alias("salary_min_amount"),
-        S.salary_amount(F.col("salary_max")).alias("salary_max_amount"),
-    )
+    return _std_select(spark, base_dir, {"salary_min_amount": "salary_min_amount", "salary_max_amount": "salary_max_amount"})
 
 
 def infer_currency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,12 +144,7 @@ def company_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = _distinct_raw(spark, base_dir, ["posted_date", "deadline"])
-    return df.select(
-        *KEY,
-        S.posted_date(T.normalize(F.col("posted_date"))).alias("posted_date"),
-        S.deadline_date(T.normalize(F.col("deadline"))).alias("deadline"),
-    )
+    return _std_select(spark, base_dir, {"posted_date": "posted_ts", "deadline": "deadline_ts"})
 
 
 def match_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,8 +164,7 @@ def job_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_hint(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = _distinct_raw(spark, base_dir, ["job_title"])
-    return df.select(*KEY, S.language_hint(T.slug(T.normalize(F.col("job_title")))).alias("primary_language_hint"))
+    return _std_select(spark, base_dir, {"primary_language_hint": "primary_language_hint"})
 
 
 def exact_dedup_keys(spark: SparkSession, base_dir: str) -> DataFrame:

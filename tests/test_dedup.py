@@ -10,7 +10,7 @@ SCHEMA = "id bigint, exact_key string, block_key string, title_key string, poste
 
 
 def _greedy(rows):
-    """Brute-force reference: visit each block in exact-key order, keep a row
+    """Brute-force version: visit each block in exact-key order, keep a row
     unless it matches an earlier kept row."""
     kept, by = {}, {}
     blocks = {}
@@ -51,7 +51,7 @@ def _rows(titles, block="b"):
     return [(i + 1, f"src||{t}||acme||x", block, t, day, None) for i, t in enumerate(titles)]
 
 
-def test_contract_examples(spark):
+def test_similarity_examples(spark):
     df = spark.createDataFrame(_rows(["java developers", "java developer", "qa engineer", "qc engineer"]), SCHEMA)
     pairs = {(r["a_id"], r["b_id"]): r["similarity"] for r in fuzzy_pairs(df).collect()}
     assert set(pairs) == {(2, 1)}
