@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from hirescope.session import checkpoint_root
+from hirescope.session import checkpoint_root, ship_package
 
 RATIO_THRESHOLD = 0.92
 MAX_DAYS_APART = 14
@@ -152,6 +152,7 @@ def fuzzy_pairs(kept: DataFrame) -> DataFrame:
     ``kept`` carries id, exact_key, block_key, title_key, posted_ts, salary_avg.
     Output: a_id, b_id, similarity.
     """
+    ship_package(kept.sparkSession)
     rows = kept.where(F.length("title_key") > 0).select(
         "id", "exact_key", "block_key", "title_key", "posted_ts", "salary_avg"
     )

@@ -59,3 +59,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors' Python workers.
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) pickle
+    functions of this package by reference.  When the package is not installed
+    on the cluster, a zip of it is added once per application with
+    ``addPyFile``, as ``--py-files`` would do.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="hirescope-pkg-"), "hirescope.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("hirescope", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -21,6 +21,9 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    from hirescope.session import ship_package
+
+    ship_package(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
