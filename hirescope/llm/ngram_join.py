@@ -214,10 +214,28 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     linked = roots.join(ids, roots.node == ids.set_id)
     group = linked.groupBy("root").agg(F.min("id").alias("group_id"))
     named = ids.join(linked.select("set_id", "root").join(group, "root"), "set_id", "left").select("set_id", F.coalesce("group_id", "id").alias("group_id"))
-    result = described.join(named, "set_id", "left")
+    # Written first, so that the join below is a plain one whose hot sets Spark can split.
+    result = described.join(scratch.keep(named, "named"), "set_id", "left")
     alone = F.when(F.col("set_id").isNull(), F.col("id"))
     return result.select(
         F.col("id").alias(id_col),
         F.col("size").cast("long").alias("n_ngrams"),
         F.when(F.col("id").isNotNull(), F.coalesce("group_id", alone)).alias("group_id"),
     )
+
+
+def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep the document with the smallest id of every group of ``ngram_groups``; columns stay as they are.
+
+    Of rows repeated with the same id and text one stays.  Rows without an id and
+    documents without words all stay.
+    """
+    scratch = Scratch(docs.sparkSession, "one-per-group")
+    groups = scratch.keep(ngram_groups(docs, n, percent, id_col, text_col), "groups").where(F.col(id_col).isNotNull())
+    others = scratch.keep(groups.where(F.col(id_col) != F.col("group_id")).select(id_col).distinct(), "others")
+    repeated = scratch.keep(groups.groupBy(id_col).count().where("count > 1").select(id_col), "repeated")
+    left = docs.join(others, id_col, "left_anti")
+    if not repeated.isEmpty():
+        twice = left.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+        left = left.join(repeated, id_col, "left_anti").unionByName(twice)
+    return left.select(*docs.columns)

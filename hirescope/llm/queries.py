@@ -6,11 +6,19 @@ Each function takes (spark, base_dir), where base_dir holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm.decontaminate import benchmark_matches
+from hirescope.llm.exact_dedup import exact_duplicates
+from hirescope.llm.line_dedup import drop_boilerplate, html_lines
+from hirescope.llm.mixing import mix
 from hirescope.llm.ngram_join import ngram_groups
+from hirescope.llm.personal_data import personal_data
+from hirescope.llm.quality import quality, train_quality
+from hirescope.llm.sharding import shard
+from hirescope.llm.toxicity import toxicity, train_toxicity
+from hirescope.llm.url_filter import Rule, judge_urls, with_host_and_path
 from hirescope.sources.tables import read_table
 
 
@@ -38,3 +46,112 @@ def ngram_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by at least 85 % common four-word runs."""
     groups = ngram_groups(read_table(spark, base_dir, "documents"), n=4, percent=85)
     return groups.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("group_id").alias("component_id"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, and all spans as kind:start:end."""
+    spans = read_table(spark, base_dir, "documents").select("doc_id", personal_data("text").alias("spans"))
+    proven = ("email", "ip", "card", "phone")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    def listed(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return spans.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in proven),
+        F.sha2(listed(of(*proven)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.col("spans").alias("scored_spans"),
+    )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training, to measure accuracy on it."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document; a third of the labelled ones are held out of training."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(3, 1)
+    model = train_quality(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labelled ones are held out of training."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(4, 2)
+    model = train_toxicity(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+#: Hosts and languages that were reviewed by hand.
+URL_RULES = [
+    Rule("org", "/", allow=True),
+    Rule("example.org", "/es/", allow=False),
+    Rule("example.org", "/en/1", allow=False),
+    Rule("com", "/fr/", allow=True),
+    Rule("com", "/de/", allow=False),
+]
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: reviewed hosts by rule, the others by likeness to them."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def site_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text of every web page without the lines that its host repeats on many pages."""
+    pages = with_host_and_path(read_table(spark, base_dir, "pages"))
+    return drop_boilerplate(pages.select("page_id", "host", "html"), F.col("host"), html_lines(F.col("html"))).drop("html")
+
+
+#: Half of the mixture from sources that hold less than a tenth of the corpus each.
+MIXTURE = {
+    "mix_reach": {"bulk": 0.5, "niche": 0.5},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+}
+
+
+def with_copies(docs: DataFrame, text_bytes: Column) -> DataFrame:
+    """Add ``copies``, how often a document belongs in the mixture by reach, language and source.
+
+    Also adds what that rests on: ``mix_reach`` (bulk: the source holds at least a
+    tenth of all tokens) and ``mix_tokens`` (one for every four of ``text_bytes``).
+    """
+    tokens = F.coalesce(F.ceil(text_bytes / 4), F.lit(0))
+    sizes = docs.groupBy("source").agg(F.sum(tokens).alias("held")).persist()
+    total = sizes.agg(F.sum("held")).first()[0] or 0
+    # At most ten sources can be that large.
+    bulk = [row.source for row in sizes.where((F.col("held") * 10 >= total) & (F.col("held") > 0)).collect() if row.source is not None]
+    sizes.unpersist()
+    reach = F.when(F.col("source").isin(bulk), "bulk").otherwise("niche") if bulk else F.lit("niche")
+    described = docs.withColumns({"mix_reach": reach, "mix_tokens": tokens})
+    return mix(described, ["mix_reach", "lang", "source"], MIXTURE, F.col("mix_tokens"), other=0.05)
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each document belongs in the training mixture."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "lang", "source", F.octet_length("text").alias("bytes"))
+    return with_copies(docs, F.col("bytes")).select("doc_id", F.col("mix_reach").alias("reach"), "lang", "source", F.col("mix_tokens").alias("n_tokens"), "copies")
+
+
+def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forty shards with equally many documents and the same mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return shard(docs, 40).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents are copies of another, and which one of each group stays."""
+    return exact_duplicates(read_table(spark, base_dir, "documents"))

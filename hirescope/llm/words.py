@@ -84,21 +84,26 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Split lower-cased texts into runs of ``word_bytes`` (a truth value per byte)."""
-    held, at = raw_bytes(texts)
-    low = LOWER[held]
-    inside = np.zeros(len(low) + 2, dtype=bool)
-    inside[1:-1] = word_bytes[low]
+def spans(held: np.ndarray, at: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of ``word_bytes`` (a truth value per byte) within each text."""
+    inside = np.zeros(len(held) + 2, dtype=bool)
+    inside[1:-1] = word_bytes[held]
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
-    borders = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(low))]
+    borders = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(held))]
     begins[borders] = inside[1:-1][borders]
     ends[borders - 1] = inside[1:-1][borders - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(np.searchsorted(starts, at), _hash_spans(low, starts, stops))
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
+    """Split lower-cased texts into runs of ``word_bytes``."""
+    held, at = raw_bytes(texts)
+    low = LOWER[held]
+    starts, stops = spans(low, at, word_bytes)
+    return Words(np.searchsorted(starts, at), hash_spans(low, starts, stops))
 
 
-def _hash_spans(low: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def hash_spans(low: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Polynomial hashes of ``low[start:stop]``, from running sums over segments of whole words."""
     out = np.zeros(len(starts), dtype=np.uint64)
     a = 0
