@@ -17,17 +17,22 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     logarithm of the longest chain.
     """
     stars = scratch.keep(_downward(links), "links")
-    while True:
+    while not _are_stars(stars):
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         hung = _hang(_downward(larger))
         smaller = hung.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(hung.select("a", F.col("least").alias("b")))
         new = scratch.keep(_downward(smaller), "links")
-        same = _mark(new) == _mark(stars)
         scratch.drop(stars)
         stars = new
-        if same:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+    leaves, centres = stars.select(F.col("a").alias("node"), F.col("b").alias("root")), stars.select(F.col("b").alias("node"), F.col("b").alias("root"))
+    return leaves.unionByName(centres.distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either hangs below a single other one or has all its links from below."""
+    ends = links.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(links.select(F.col("b").alias("a"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up + down > 1").isEmpty()
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -38,8 +43,5 @@ def _downward(links: DataFrame) -> DataFrame:
 def _hang(links: DataFrame) -> DataFrame:
     """Add to each link (a, b) the smallest of a and all that a links to."""
     least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    return links.join(least, "a")
-
-
-def _mark(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.shiftright(F.xxhash64("b", "a"), 24))).first())
+    # Merged on the executors: broadcasting in every pass would pile up on the driver.
+    return links.join(least.hint("merge"), "a")
