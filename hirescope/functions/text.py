@@ -42,8 +42,8 @@ def _nfc(values: pd.Series) -> pd.Series:
 
 
 def nfc(col: Column) -> Column:
-    """Unicode NFC composition; ASCII-only values skip the Python worker."""
-    return F.when(col.rlike(r"[^\x00-\x7F]"), _nfc(col)).otherwise(col)
+    """Unicode NFC composition; the Python worker gets null in place of ASCII-only values."""
+    return F.coalesce(_nfc(F.when(col.rlike(r"[^\x00-\x7F]"), col)), col)
 
 
 def null_if_marker(col: Column) -> Column:

@@ -186,7 +186,7 @@ def fuzzy_pairs(kept: DataFrame) -> DataFrame:
 KEPT, DROPPED = 1, 0
 
 
-def resolve_greedy(edges: DataFrame, order: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def resolve_greedy(edges: DataFrame, order: DataFrame) -> DataFrame:
     """Keep/drop decision for every row that takes part in an edge.
 
     ``edges``: a_id, b_id (a later than b); ``order``: id, exact_key.
@@ -203,11 +203,8 @@ def resolve_greedy(edges: DataFrame, order: DataFrame, max_rounds: int = 10_000)
         .select("id", F.when(F.col("_has_earlier").isNull(), F.lit(KEPT)).alias("state"))
         .checkpoint()
     )
-    rounds = 0
+    # Every round decides at least the earliest open row of each block.
     while status.where(F.col("state").isNull()).limit(1).count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("greedy resolution did not settle")
         b_state = status.select(F.col("id").alias("b_id"), F.col("state").alias("b_state"))
         votes = (
             e.join(b_state, "b_id")

@@ -52,17 +52,6 @@ def upsert_versions(deliveries: DataFrame) -> DataFrame:
     return merged.select("job_id", *[F.col("_row." + c).alias(c) for c in cols], "version_count", "first_fetched_at")
 
 
-def merge_current(current: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Fold new deliveries into an existing current table.
-
-    Versions are recognised by (job_id, fetched_at), so repeated or older
-    deliveries change nothing.  The current table must keep one row per
-    known version for ``version_count`` to stay exact; see
-    :mod:`hirescope.streaming.feed` for the version log that does so.
-    """
-    return upsert_versions(current.select(*FEED_COLUMNS).unionByName(deliveries.select(*FEED_COLUMNS)))
-
-
 def current_rows(feed: DataFrame) -> DataFrame:
     """Current feed rows (no version bookkeeping)."""
     cols = [c for c in FEED_COLUMNS if c != "job_id"]

@@ -125,7 +125,8 @@ def group_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def role_framework_flows(spark: SparkSession, base_dir: str, n_roles: int = 6, n_frameworks: int = 8) -> DataFrame:
-    feats = feature_table(spark, base_dir)
+    # Both top lists rank only postings that name a role and a framework.
+    feats = feature_table(spark, base_dir).where("job_title_group is not null and main_framework is not null")
     roles = ST.top_labels(feats, "job_title_group", n_roles).select("job_title_group", F.col("_rank").alias("source_node"))
     fws = ST.top_labels(feats, "main_framework", n_frameworks).select(
         "main_framework", (F.col("_rank") + n_roles).alias("target_node")
@@ -268,7 +269,7 @@ def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_companies(spark: SparkSession, base_dir: str, rel_error: float = 0.02) -> DataFrame:
+def approx_distinct_companies(spark: SparkSession, base_dir: str, rel_error: float = 0.01) -> DataFrame:
     """Distinct companies per board from HyperLogLog sketches merged map-side."""
     from hirescope.functions.text import normalize, slug
 

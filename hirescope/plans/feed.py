@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -164,7 +166,10 @@ def approx_salary_quantiles(spark: SparkSession, base_dir: str, rank_error: floa
     level holding most rows costs the same memory as a small one.
     """
     sub = salary_subset(spark, base_dir)
-    k = 200 if rank_error >= 0.0133 else 400 if rank_error >= 0.007 else 1000
+    # Rank error of a KLL sketch of size k: 2.296 / k ** 0.9021.
+    k = max(200, math.ceil((2.296 / rank_error) ** (1 / 0.9021)))
+    if k > 65_535:
+        raise ValueError("no sketch reaches this rank error")
     agg = sub.groupBy("level").agg(
         F.count(F.lit(1)).alias("n"),
         F.kll_sketch_agg_double(F.col("salary_m"), F.lit(k)).alias("_s"),
