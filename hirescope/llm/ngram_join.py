@@ -61,10 +61,10 @@ def frequent_ngrams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(times[often])], names=["gram", "times"])
 
     counted = texts.mapInArrow(count, "gram bigint, times bigint").groupBy("gram").agg(F.sum("times").alias("times"))
-    top = counted.orderBy(F.desc("times"), "gram").limit(FREQUENT_LIMIT).toPandas()
-    grams = top["gram"].to_numpy(dtype=np.int64).view(np.uint64)
+    top = counted.orderBy(F.desc("times"), "gram").limit(FREQUENT_LIMIT).toArrow()
+    grams = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    return grams[order], top["times"].to_numpy(dtype=np.int64)[order]
+    return grams[order], top["times"].to_numpy()[order]
 
 
 def _rare_part(grams: np.ndarray, often: np.ndarray, times: np.ndarray, percent: int) -> np.ndarray:
