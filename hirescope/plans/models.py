@@ -87,9 +87,9 @@ def _model_rows(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame
 def salary_regression(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     rows = _model_rows(spark, base_dir, seed)
     train = rows.where(F.col("part") == "train")
-    filled, _ = M.fill_with_training(rows, train, CATEGORICAL, NUMERIC)
+    filled = M.fill_with_training(rows, train, CATEGORICAL, NUMERIC)
     model = M.fit_least_squares(filled.where(F.col("part") == "train"), CATEGORICAL, NUMERIC, "salary_m")
-    return filled.select("job_id", "part", "salary_m", model.predict().alias("predicted"))
+    return model.transform(filled).select("job_id", "part", "salary_m", "predicted")
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
