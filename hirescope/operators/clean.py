@@ -1,9 +1,9 @@
 """The cleaning run: landed lines to one standardised row per posting.
 
-Steps: standardise every line, keep the best line per exact key, drop fuzzy
-duplicates within each block, then keep the earliest line per job id.  The
-exact-kept rows are checkpointed once because the fuzzy step reads them three
-times (signatures, probes, final anti-join).
+Steps: keep the best line per exact key, drop fuzzy duplicates within each block,
+then keep the earliest line per job id.  These steps see only keys, score, date and
+salary of a line; the full set of clean columns is derived afterwards, for the
+surviving lines alone.
 """
 
 from __future__ import annotations
@@ -60,24 +60,39 @@ CLEAN_COLUMNS = [
     ("currency", "currency"),
 ]
 
+# What deduplication needs to know of a line.
+DEDUP_COLUMNS = [
+    "source_file",
+    "line_no",
+    "row_seq",
+    "job_id",
+    "exact_key",
+    "block_key",
+    "title_key",
+    "posted_ts",
+    "salary_avg",
+    "row_quality_score",
+]
+
 
 def to_clean_columns(std: DataFrame) -> DataFrame:
     return std.select(*[F.col(src).alias(name) for name, src in CLEAN_COLUMNS])
 
 
-def dedup_standardized(std: DataFrame) -> DataFrame:
-    """Standardised rows surviving exact, fuzzy and job-id deduplication.
+def surviving_lines(std: DataFrame) -> DataFrame:
+    """(source_file, line_no) of the lines left by exact, fuzzy and job-id deduplication.
 
-    Returns standardised columns (with ``id`` = row_seq) plus ``n_rows``.
-    """
+    The exact-kept keys are checkpointed because the fuzzy step reads them several times."""
     checkpoint_root(std.sparkSession)
-    kept = exact_dedup(std.withColumn("id", F.col("row_seq"))).checkpoint()
+    kept = exact_dedup(std.select(*DEDUP_COLUMNS, F.col("row_seq").alias("id"))).checkpoint()
     fuzzy = fuzzy_dedup(kept)
-    survivors = kept.join(fuzzy.where(F.col("fuzzy_kept") == 1).select("id"), "id", "left_semi")
-    by_id = survivors.groupBy("job_id").agg(F.min_by(F.struct(*[F.col(c) for c in survivors.columns]), F.col("row_seq")).alias("_r"))
-    return by_id.select("_r.*")
+    unique = kept.join(fuzzy.where(F.col("fuzzy_kept") == 1).select("id"), "id", "left_semi")
+    first = F.min_by(F.struct("source_file", "line_no"), "row_seq")
+    return unique.groupBy("job_id").agg(first.alias("line")).select("line.*")
 
 
 def clean_postings(lines: DataFrame, rules: RuleBook) -> DataFrame:
     """The 40-column clean posting table (one row per job_id)."""
-    return to_clean_columns(dedup_standardized(standardize_postings(lines, rules)))
+    survivors = surviving_lines(standardize_postings(lines, rules, DEDUP_COLUMNS))
+    kept = lines.drop("row_seq").join(survivors, ["source_file", "line_no"], "left_semi")
+    return to_clean_columns(standardize_postings(kept, rules, list(dict.fromkeys(src for _, src in CLEAN_COLUMNS))))

@@ -99,11 +99,14 @@ def segment_signatures(rows: DataFrame) -> DataFrame:
 
 def probe_signatures(rows: DataFrame) -> DataFrame:
     """(block_key, tlen, seg_no, seg) for every substring of a row's title that
-    could be an unchanged segment of an equal or longer partner title."""
-    base = rows.select("id", "block_key", "title_key", F.length("title_key").alias("la"))
+    could be an unchanged segment of an equal or longer partner title.  Only title
+    lengths that occur in the row's block are tried, and none in a block of one row."""
+    blocks = rows.groupBy("block_key").agg(F.collect_set(F.length("title_key")).alias("lengths"), F.count(F.lit(1)).alias("n"))
+    base = rows.select("id", "block_key", "title_key", F.length("title_key").alias("la")).join(blocks.where("n > 1").drop("n"), "block_key")
     la = F.col("la")
     # partner lengths lb with lb - la <= 2 * (la + lb) / 25, i.e. 23 lb <= 27 la
-    with_lb = base.select("*", F.explode(F.sequence(la, F.floor(la * 27 / 23).cast("int"))).alias("tlen"))
+    partners = F.filter("lengths", lambda lb: (lb >= la) & (lb * 23 <= la * 27))
+    with_lb = base.select("id", "block_key", "title_key", "la", F.explode(partners).alias("tlen"))
     lb = F.col("tlen")
     with_seg = with_lb.select("*", F.explode(F.sequence(F.lit(0), _segments_of(lb) - 1)).alias("seg_no"))
     budget = _budget(la, lb)

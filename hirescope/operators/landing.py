@@ -2,11 +2,11 @@
 board and crawl time taken from the file name, numbered in input order.
 
 The input order (file name by byte order, then line number) is what keep-first
-rules downstream rely on.  ``row_seq`` is computed without a global sort: lines
-are cut into blocks of at most ``block_lines`` line numbers per file, block
-sizes are counted, a running sum over the (small) block table gives each block
-its offset, and a row number within the block finishes the job.  No task ever
-holds more than one block, however large a single file is.
+rules downstream rely on.  ``row_seq`` is computed without sorting the lines
+globally: they are cut into blocks of at most ``block_lines`` line numbers per
+file, and a block's offset is the size of the blocks before it.  Those sizes are
+summed within ranges of blocks and over the ranges, so no task holds more than
+one block of lines or one range of the block table.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import null_if_marker
+from hirescope.session import checkpoint_root
 
 # The fifteen raw text columns of a landed posting line, in landed order.
 POSTING_TEXT_COLUMNS = [
@@ -66,48 +67,51 @@ def crawl_time_from_stem(stem: Column) -> Column:
     return F.when(has, ts)
 
 
-def assign_row_seq(df: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add ``row_seq``: 1-based rank by (source_file, line_no).
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """Each landed line once, tagged with its board and crawl time.
 
-    ``df`` must hold each (source_file, line_no) once and be partitioned by
-    (source_file, _blk) for the within-block numbering to need no shuffle.
-    """
-    counts = df.groupBy("source_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("source_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("source_file", "_blk", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    within = F.row_number().over(Window.partitionBy("source_file", "_blk").orderBy("line_no"))
-    return (
-        df.join(offsets, ["source_file", "_blk"])
-        .withColumn("row_seq", (F.col("_off") + within).cast("bigint"))
-        .drop("_off", "_blk")
-    )
-
-
-def land_lines(raw: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Landed raw table: each line once, board and crawl time, input order.
-
-    Columns: source_file, line_no, row_seq, source, crawl_date and the fifteen
-    text columns with null-like text turned into null.
+    Columns: source_file, line_no, source, crawl_date and the fifteen text columns
+    with null-like text turned into null; a text column that ``raw`` lacks is null.
+    A query that selects few of them reads only those from the files.
     """
     present = set(raw.columns)
-    text_cols = [
-        null_if_marker(F.col(c)).alias(c) if c in present else F.lit(None).cast("string").alias(c)
-        for c in POSTING_TEXT_COLUMNS
-    ]
-    keyed = raw.select(
-        "source_file",
-        F.col("line_no").cast("bigint").alias("line_no"),
-        *text_cols,
-    ).withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines)))
-    # One shuffle serves both the duplicate removal and the block numbering.
-    distinct_lines = keyed.repartition("source_file", "_blk").dropDuplicates(["source_file", "_blk", "line_no"])
-    numbered = assign_row_seq(distinct_lines, block_lines)
     stem = file_stem(F.col("source_file"))
-    return numbered.select(
+    text = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in POSTING_TEXT_COLUMNS]
+    lines = raw.select("source_file", F.col("line_no").cast("bigint").alias("line_no"), *text)
+    return lines.dropDuplicates(["source_file", "line_no"]).select(
         "source_file",
         "line_no",
-        "row_seq",
         board_from_stem(stem).alias("source"),
         crawl_time_from_stem(stem).alias("crawl_date"),
-        *POSTING_TEXT_COLUMNS,
+        *[null_if_marker(F.col(c)).alias(c) for c in POSTING_TEXT_COLUMNS],
+    )
+
+
+def block_offsets(lines: DataFrame) -> DataFrame:
+    """(source_file, _blk, _off): how many lines come before each block.
+
+    The block table is written once, as its ranges must be the same for both sums."""
+    checkpoint_root(lines.sparkSession)
+    sizes = lines.groupBy("source_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = sizes.repartitionByRange("source_file", "_blk").withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("_range").agg(F.sum("_n").alias("_n")).select("_range", F.sum("_n").over(earlier).alias("_ahead"))
+    within = Window.partitionBy("_range").orderBy("source_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    return (
+        ranged.withColumn("_before", F.sum("_n").over(within))
+        .join(ranges, "_range")
+        .select("source_file", "_blk", (F.coalesce("_ahead", zero) + F.coalesce("_before", zero)).alias("_off"))
+    )
+
+
+def land_lines(raw: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The landed raw table: :func:`distinct_lines` with ``row_seq``, the rank of a
+    line by (source_file, line_no) from 1."""
+    lines = distinct_lines(raw).withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines)))
+    place = F.row_number().over(Window.partitionBy("source_file", "_blk").orderBy("line_no"))
+    return (
+        lines.withColumn("_place", place)
+        .join(block_offsets(lines), ["source_file", "_blk"])
+        .select("source_file", "line_no", (F.col("_off") + F.col("_place")).cast("bigint").alias("row_seq"), "source", "crawl_date", *POSTING_TEXT_COLUMNS)
     )

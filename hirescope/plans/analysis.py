@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirescope.functions.rules import load_rulebook
 from hirescope.operators import skills as K
 from hirescope.operators import standardize as S
 from hirescope.operators import stats as ST
-from hirescope.operators.clean import CLEAN_COLUMNS, to_clean_columns, dedup_standardized
-from hirescope.plans.postings import landed_lines, standardized
-from hirescope.plans.store import input_version, materialized
+from hirescope.operators.clean import CLEAN_COLUMNS
+from hirescope.operators.clean import clean_postings as clean_lines
+from hirescope.plans.postings import landed_lines, standardized, tagged_lines
+from hirescope.plans.store import materialized
 
 # Seniority levels in display order.
 LEVEL_ORDER = ["Intern/Fresher", "Junior", "Middle", "Senior", "Lead", "Manager", "Unknown"]
@@ -42,7 +44,7 @@ def posting_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
     inputs = ["postings_raw", "rule_keywords", "skill_terms"]
 
     def build_clean() -> DataFrame:
-        return to_clean_columns(dedup_standardized(standardized(spark, base_dir)))
+        return clean_lines(landed_lines(spark, base_dir), load_rulebook(spark, base_dir))
 
     clean = materialized(spark, base_dir, "clean", inputs, build_clean)
 
@@ -73,14 +75,9 @@ def posting_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _line_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Skill features of every landed line, materialised once per input version."""
-
-    def build() -> DataFrame:
-        vocab = K.load_vocabulary(spark, base_dir)
-        lines = standardized(spark, base_dir).select("source_file", "line_no", "job_title", "tech_stack", "job_description")
-        return K.add_skill_features(lines, vocab).drop("job_title", "tech_stack", "job_description")
-
-    return materialized(spark, base_dir, "line_features", ["postings_raw", "rule_keywords", "skill_terms"], build)
+    """Skill features of every landed line."""
+    lines = standardized(spark, base_dir, "source_file", "line_no", "job_title", "tech_stack", "job_description")
+    return K.add_skill_features(lines, K.load_vocabulary(spark, base_dir))
 
 
 def skill_list(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,8 +157,7 @@ def salary_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def median_salary_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
-    std = standardized(spark, base_dir)
-    return _top_groups_by_median(_salaried_millions(std.select("job_title_group", "has_salary", "salary_avg")))
+    return _top_groups_by_median(_salaried_millions(standardized(spark, base_dir, "job_title_group", "has_salary", "salary_avg")))
 
 
 def lump_rare(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
@@ -253,7 +249,7 @@ def company_hiring_leaderboard(spark: SparkSession, base_dir: str, k: int = 20)
 
 
 def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    std = standardized(spark, base_dir).select("source_file", "source_name", "has_salary")
+    std = standardized(spark, base_dir, "source_file", "source_name", "has_salary")
     rolled = std.rollup("source_name").agg(
         F.count_distinct("source_file").alias("files"),
         F.count(F.lit(1)).alias("rows"),
@@ -273,7 +269,7 @@ def approx_distinct_companies(spark: SparkSession, base_dir: str, rel_error: flo
     """Distinct companies per board from HyperLogLog sketches merged map-side."""
     from hirescope.functions.text import normalize, slug
 
-    lines = landed_lines(spark, base_dir).select("source", slug(normalize(F.col("company_name"))).alias("company_key"))
+    lines = tagged_lines(spark, base_dir).select("source", slug(normalize(F.col("company_name"))).alias("company_key"))
     lines = lines.withColumn("source_name", S.source_name(F.col("source")))
     rolled = lines.rollup("source_name").agg(
         F.approx_count_distinct(F.when(F.col("company_key") != "", F.col("company_key")), rel_error).alias("companies"),

@@ -130,7 +130,7 @@ _CLUSTERED: dict = {}
 def _clustered(spark: SparkSession, base_dir: str, name: str, vectors_of) -> DataFrame:
     """(job_id, features, cluster) from the best of twenty seeded k-means
     starts, fitted once per input and session."""
-    key = (spark.sparkContext.applicationId, name, base_dir, _input_key(base_dir))
+    key = (spark.sparkContext.applicationId, name, base_dir, _input_key(spark, base_dir))
     if key not in _CLUSTERED:
         vectors = vectors_of(spark, base_dir)
         centres, _cost = KM.fit_multi_start(vectors, "job_id", "features", k=4, starts=20, seed=42)
@@ -138,10 +138,10 @@ def _clustered(spark: SparkSession, base_dir: str, name: str, vectors_of) -> Dat
     return _CLUSTERED[key]
 
 
-def _input_key(base_dir: str) -> str:
+def _input_key(spark: SparkSession, base_dir: str) -> str:
     from hirescope.plans.store import input_version
 
-    return input_version(base_dir, ["postings_raw", "feed_postings", "rule_keywords", "skill_terms"])
+    return input_version(spark, base_dir, ["postings_raw", "feed_postings", "rule_keywords", "skill_terms"])
 
 
 def kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:

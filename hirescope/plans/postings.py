@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.functions import text as T
 from hirescope.functions.rules import load_rulebook
 from hirescope.operators import standardize as S
-from hirescope.operators.clean import clean_postings, dedup_standardized
+from hirescope.operators.clean import DEDUP_COLUMNS
 from hirescope.operators.dedup import exact_dedup, fuzzy_dedup, fuzzy_pairs
-from hirescope.operators.landing import board_from_stem, crawl_time_from_stem, file_stem, land_lines
-from hirescope.plans.store import materialized
+from hirescope.operators.landing import board_from_stem, crawl_time_from_stem, distinct_lines, file_stem, land_lines
 from hirescope.sources.tables import read_table
 
 KEY = ["source_file", "line_no"]
@@ -26,23 +24,20 @@ def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return land_lines(read_table(spark, base_dir, "postings_raw"))
 
 
-def standardized(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every per-line derived column, materialised once per input version."""
+def tagged_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As :func:`landed_lines` without the numbering, which few queries need."""
+    return distinct_lines(read_table(spark, base_dir, "postings_raw"))
 
-    def build() -> DataFrame:
-        return S.standardize_postings(landed_lines(spark, base_dir), load_rulebook(spark, base_dir))
 
-    return materialized(spark, base_dir, "standardized", ["postings_raw", "rule_keywords"], build)
+def standardized(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The named derived columns of each line; only what they follow from is read."""
+    return S.standardize_postings(tagged_lines(spark, base_dir), load_rulebook(spark, base_dir), list(columns))
 
 
 def ingest_raw_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return landed_lines(spark, base_dir)
 
 
-def clean_posting_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_postings(landed_lines(spark, base_dir), load_rulebook(spark, base_dir))
-
-
 def file_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "postings_raw").select("source_file", "line_no")
     per_file = raw.groupBy("source_file").agg(F.count_distinct("line_no").alias("n_lines"))
@@ -70,7 +65,7 @@ def location_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _std_select(spark: SparkSession, base_dir: str, cols: dict) -> DataFrame:
-    std = standardized(spark, base_dir)
+    std = standardized(spark, base_dir, *KEY, *dict.fromkeys(cols.values()))
     return std.select(*KEY, *[F.col(src).alias(name) for name, src in cols.items()])
 
 
@@ -167,17 +162,20 @@ def language_hint(spark: SparkSession, base_dir: str) -> DataFrame:
     return _std_select(spark, base_dir, {"primary_language_hint": "primary_language_hint"})
 
 
+def _numbered(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.standardize_postings(landed_lines(spark, base_dir), load_rulebook(spark, base_dir), DEDUP_COLUMNS)
+
+
 def exact_dedup_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    std = standardized(spark, base_dir)
-    return exact_dedup(std, ["source_file", "line_no", "row_seq", "row_quality_score", "salary_avg"]).select(
+    std = _numbered(spark, base_dir)
+    return exact_dedup(std, ["source_file", "line_no"]).select(
         "exact_key", "source_file", "line_no", "n_rows"
     )
 
 
 def _exact_kept(spark: SparkSession, base_dir: str) -> DataFrame:
-    std = standardized(spark, base_dir).withColumn("id", F.col("row_seq"))
-    cols = ["id", "source_file", "line_no", "row_seq", "row_quality_score", "salary_avg", "block_key", "title_key", "posted_ts"]
-    return exact_dedup(std, cols).checkpoint()
+    std = _numbered(spark, base_dir)
+    return exact_dedup(std.select(*DEDUP_COLUMNS, F.col("row_seq").alias("id"))).checkpoint()
 
 
 def fuzzy_duplicate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,9 +199,3 @@ def fuzzy_dedup_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(by, "kept_by", "left")
         .select("source_file", "line_no", "fuzzy_kept", "kept_source_file", "kept_line_no")
     )
-
-
-__all__ = [
-    "clean_posting_table",
-    "dedup_standardized",
-]

@@ -1,8 +1,8 @@
 """Materialised intermediate tables.
 
-Expensive shared steps (standardised lines, the clean table, features) are
-written once per session and input version under ``spark.checkpoint.dir`` and
-read back by every query that needs them.  Reading back also cuts lineage.
+Expensive shared steps (the clean table, its features) are written once per
+session and input version under ``spark.checkpoint.dir`` and read back by every
+query that needs them.  Reading back also cuts lineage.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope.session import checkpoint_root
 from hirescope.sources.tables import table_path
@@ -19,22 +20,20 @@ from hirescope.sources.tables import table_path
 _TABLES: dict = {}
 
 
-def input_version(base_dir: str, names: list[str]) -> str:
-    """A key that changes when any input table file changes."""
-    parts = []
-    for n in names:
-        p = table_path(base_dir, n)
-        try:
-            st = os.stat(p)
-            parts.append(f"{p}:{st.st_mtime_ns}:{st.st_size}")
-        except OSError:
-            parts.append(f"{p}:?")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+def input_version(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """A key that changes when a file of any input table is added, removed or rewritten.
+
+    Spark lists the files, on whatever file system they are; their content isn't read."""
+    paths = [table_path(base_dir, n) for n in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    seen = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    total = files.agg(F.count(F.lit(1)), F.sum(seen)).first()
+    return hashlib.sha1(f"{names}:{total[0]}:{total[1]}".encode()).hexdigest()[:16]
 
 
 def materialized(spark: SparkSession, base_dir: str, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
     root = checkpoint_root(spark)
-    version = input_version(base_dir, inputs)
+    version = input_version(spark, base_dir, inputs)
     app = spark.sparkContext.applicationId
     key = (app, os.path.abspath(base_dir), name, version)
     if key not in _TABLES:
