@@ -19,6 +19,7 @@ from hirescope.operators.clean import CLEAN_COLUMNS
 from hirescope.operators.clean import clean_postings as clean_lines
 from hirescope.plans.postings import landed_lines, standardized, tagged_lines
 from hirescope.plans.store import materialized
+from hirescope.session import checkpoint_root
 
 # Seniority levels in display order.
 LEVEL_ORDER = ["Intern/Fresher", "Junior", "Middle", "Senior", "Lead", "Manager", "Unknown"]
@@ -157,7 +158,10 @@ def salary_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def median_salary_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _top_groups_by_median(_salaried_millions(standardized(spark, base_dir, "job_title_group", "has_salary", "salary_avg")))
+    checkpoint_root(spark)
+    # Stored, since a filter on the salary would repeat its long expression many times.
+    roles = standardized(spark, base_dir, "job_title_group", "has_salary", "salary_avg").checkpoint()
+    return _top_groups_by_median(_salaried_millions(roles))
 
 
 def lump_rare(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
