@@ -13,10 +13,14 @@ of n-grams, and only where it can matter:
 Documents with equal n-gram sets are one row of the matrix.  An n-gram that
 very many rows have doesn't emit all their pairs: its rows are compared with
 one of them, and then only rows that this didn't connect with the others.
+
+That settles the groups.  As similar documents are always in one group, their links
+are counted group by group, in blocks of a bounded number of n-grams.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +36,8 @@ from hirescope.llm.words import BLANK_SEPARATED, mix, ngrams, slices, split_word
 FREQUENT_LIMIT = 250_000
 #: Rows that an n-gram may have for all of its pairs to be counted; beyond, see above.
 PAIRED_ROWS = 32
+#: N-grams in a block of sets whose links are counted together; a set counts as 256 at least.
+BLOCK_NGRAMS = 1 << 18
 
 _FEATURES = "struct<size:int,set_id:bigint,rare:array<bigint>>"
 
@@ -161,26 +167,112 @@ def _crowd_pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     return pairs.where(reach >= _least_overlap(percent)).select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs that are similar when all their n-grams are compared."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The pairs that are similar when all their n-grams are compared, and the n-grams of all sets in ``pairs``."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "id"), "set_id")
     texts = docs.join(nodes.select("id").distinct(), "id").select(_whole_sets(n)("text").alias("s")).select("s.set_id", "s.grams")
     whole = scratch.keep(texts.join(nodes.select("set_id"), "set_id").dropDuplicates(["set_id"]), "whole")
     a, b = (whole.select(F.col("set_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("a", "b"))
     common = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - common
-    links = scratch.keep(pairs.join(a, "a").join(b, "b").where(100 * common >= percent * union).select("a", "b"), "similar")
-    scratch.drop(whole)
-    return links
+    return scratch.keep(pairs.join(a, "a").join(b, "b").where(100 * common >= percent * union).select("a", "b"), "similar"), whole
+
+
+def _with_cells(members: DataFrame, percent: int) -> DataFrame:
+    """Each set once for every cell (two blocks of its group, or one with itself) it is compared in.
 
+    Blocks hold sets of about the same size, so that similar ones are in the same or
+    the next ``band`` of sizes; bands of many n-grams are dealt out to several blocks.
+    ``side`` is 0 or 1 for the two blocks of a cell and 2 if it has only one.
+    """
+    weight = F.greatest("size", F.lit(256)).cast("long")
+    band = F.floor(F.log("size") / (max(math.log(100 / percent), 1e-6) * (1 + 1e-9)))
+    bands = members.groupBy("root", band.alias("band")).agg(F.sum(weight).alias("held"))
+    parts = F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("held") / BLOCK_NGRAMS).alias("parts"))))
+    groups = bands.groupBy("root").agg(F.sum("held").alias("held"), parts.alias("parts"))
+    placed = members.join(groups, "root").withColumn("band", band)
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")[F.col("band")]))
+
+    def cells(other: Column, side) -> Column:
+        def cell(part: Column) -> Column:
+            ends = [F.struct(F.col("band").alias("band"), F.col("part").alias("part")), F.struct(other.alias("band"), part.alias("part"))]
+            return F.struct(F.array_sort(F.array(*ends)).alias("blocks"), side(part).alias("side"))
+
+        there = F.coalesce(F.try_element_at("parts", other), F.lit(0).cast("long"))
+        return F.when(there > 0, F.transform(F.sequence(F.lit(0).cast("long"), there - 1), cell)).otherwise(F.array())
+
+    own = cells(F.col("band"), lambda part: F.when(part == F.col("part"), 2).otherwise((part < F.col("part")).cast("int")))
+    split = F.concat(own, cells(F.col("band") + 1, lambda _: F.lit(0)), cells(F.col("band") - 1, lambda _: F.lit(1)))
+    single = F.array(F.struct(F.array().cast("array<struct<band:bigint,part:bigint>>").alias("blocks"), F.lit(2).alias("side")))
+    chosen = F.when(F.col("held") > BLOCK_NGRAMS, split).otherwise(single)
+    return placed.select("set_id", "copies", "root", F.explode(chosen).alias("c")).select("set_id", "copies", "c.side", F.to_json(F.struct("root", "c.blocks")).alias("cell"))
+
+
+def _linked_copies(side: np.ndarray, copies: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
+    """For each set of a cell, the copies of all similar sets on the other side."""
+    left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+    linked = np.zeros(len(side), np.int64)
+    if not len(left) or not len(right) or len(side) < 2:
+        return linked
+    _, column, times = np.unique(grams, return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, column = (x[shared[column]] for x in (np.repeat(np.arange(len(side)), sizes), (np.cumsum(shared) - 1)[column]))
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        has = np.zeros((len(side), min(4096, int(shared.sum()) - start)), np.float32)
+        has[row[part], column[part] - start] = 1
+        common += has[left] @ has[right].T
+    common = common.astype(np.int64)
+    similar = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+    if side[0] == 2:
+        np.fill_diagonal(similar, False)
+        return similar @ copies
+    linked[left], linked[right] = similar @ copies[right], copies[left] @ similar
+    return linked
+
+
+def _link_counts(members: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """(set_id, linked): how many documents have another, similar set; ``members`` are the sets of all groups."""
 
-def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
+            cell = pa.Table.from_batches(pieces).combine_chunks()
+            side, copies = cell["side"].to_numpy(), cell["copies"].to_numpy()
+            grams = cell["grams"].combine_chunks()
+            linked = _linked_copies(side, copies, grams.value_lengths().to_numpy().astype(np.int64), grams.flatten().to_numpy(), percent)
+            return pa.RecordBatch.from_arrays([cell["set_id"].combine_chunks(), pa.array(linked)], names=["set_id", "linked"])
+
+        held, last = [], None
+        for batch in batches:
+            names = batch.column("cell").to_numpy(zero_copy_only=False)
+            starts = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1), len(names)]
+            for start, end in zip(starts[:-1], starts[1:], strict=True):
+                if start == end:
+                    continue
+                if held and names[start] != last:
+                    yield counted(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = names[start]
+        if held:
+            yield counted(held)
+
+    cells = whole.dropDuplicates(["set_id"]).join(_with_cells(members, percent), "set_id")
+    dealt = cells.select("cell", "side", "set_id", "copies", "grams").repartition("cell").sortWithinPartitions("cell")
+    return dealt.mapInArrow(count, "set_id bigint, linked bigint").groupBy("set_id").agg(F.sum("linked").alias("linked"))
+
+
+def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", count_links: bool = False) -> DataFrame:
     """Group documents that are linked by similar sets of word n-grams.
 
     Two documents are linked when the n-grams they share are at least
     ``percent`` hundredths of those that either has.  Returns one row per input
     row: the id, ``n_ngrams`` (size of its set) and ``group_id`` (the smallest id
-    that links lead to, its own included).
+    that links lead to, its own included).  With ``count_links`` also ``n_links``, the
+    number of other rows with an id that the row is linked to (null for a row without one).
 
     Words lie between white space, A-Z lower-cased; a text of fewer than ``n``
     words is one n-gram.  A null, empty or blank text has no n-grams and stays
@@ -197,10 +289,12 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     crowded = shared.where(F.col("n_sets") > PAIRED_ROWS).groupBy("set_id").agg(F.count("*").alias("crowded"))
     shared = shared.join(crowded, "set_id", "left").fillna(0, ["crowded"])
     crowds = shared.where(F.col("n_sets") > PAIRED_ROWS)
-    ids = scratch.keep(with_id.groupBy("set_id").agg(F.min("id").alias("id")), "ids")
+    ids = scratch.keep(with_id.groupBy("set_id").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.count("*").alias("copies")), "ids")
 
     pairs = _counted_pairs(shared, percent).unionByName(_crowd_pairs(crowds.where("rank = 1"), crowds, percent)).distinct()
-    links = _confirmed(scratch.keep(pairs, "pairs"), ids, docs, n, percent, scratch)
+    links, whole = _confirmed(scratch.keep(pairs, "pairs"), ids, docs, n, percent, scratch)
+    if not count_links:
+        scratch.drop(whole)
     roots = connected_components(links, scratch)
 
     # Rows of crowded n-grams that the first row didn't connect may still be similar to others.
@@ -209,11 +303,20 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     apart = placed.join(first, "gram").where("root <> first_root").drop("first_root")
     more = scratch.keep(_crowd_pairs(apart, crowds, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
-        roots = connected_components(links.unionByName(_confirmed(more, ids, docs, n, percent, scratch)), scratch)
+        more_links, more_whole = _confirmed(more, ids, docs, n, percent, scratch)
+        roots = connected_components(links.unionByName(more_links), scratch)
+        if count_links:
+            whole = whole.unionByName(more_whole)
+        else:
+            scratch.drop(more_whole)
 
     linked = roots.join(ids, roots.node == ids.set_id)
     group = linked.groupBy("root").agg(F.min("id").alias("group_id"))
-    named = ids.join(linked.select("set_id", "root").join(group, "root"), "set_id", "left").select("set_id", F.coalesce("group_id", "id").alias("group_id"))
+    named = ids.join(linked.select("set_id", "root").join(group, "root"), "set_id", "left").select("set_id", "copies", F.coalesce("group_id", "id").alias("group_id"))
+    if count_links:
+        counts = _link_counts(linked.select("set_id", "root", "size", "copies"), whole, percent)
+        named = named.join(counts, "set_id", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).drop("linked")
+    named = named.drop("copies")
     # Written first, so that the join below is a plain one whose hot sets Spark can split.
     result = described.join(scratch.keep(named, "named"), "set_id", "left")
     alone = F.when(F.col("set_id").isNull(), F.col("id"))
@@ -221,6 +324,7 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
         F.col("id").alias(id_col),
         F.col("size").cast("long").alias("n_ngrams"),
         F.when(F.col("id").isNotNull(), F.coalesce("group_id", alone)).alias("group_id"),
+        *([F.when(F.col("id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links")] if count_links else []),
     )
 
 

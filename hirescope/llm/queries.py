@@ -43,9 +43,9 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ngram_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Groups of documents linked by at least 85 % common four-word runs."""
-    groups = ngram_groups(read_table(spark, base_dir, "documents"), n=4, percent=85)
-    return groups.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("group_id").alias("component_id"))
+    """Groups of documents linked by at least 85 % common four-word runs, and each document's number of links."""
+    groups = ngram_groups(read_table(spark, base_dir, "documents"), n=4, percent=85, count_links=True)
+    return groups.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("group_id").alias("component_id"), "n_links")
 
 
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:

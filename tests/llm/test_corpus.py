@@ -68,6 +68,17 @@ def test_ngram_groups_find_every_link(docs, monkeypatch, paired_rows):
     assert collections.Counter(map(tuple, got)) == collections.Counter((i, len(s), group.get(i)) for i, s in rows)
 
 
+@pytest.mark.parametrize("block_ngrams", [1 << 18, 2_000])
+def test_ngram_links_are_counted_in_crowds(docs, monkeypatch, block_ngrams):
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block_ngrams)
+    rows = [(r.doc_id, ngram_set(r.text, 4)) for r in docs.collect()]
+    known = [s for i, s in rows if i is not None and s]
+    want = collections.Counter((i, None if i is None else sum(100 * len(s & t) >= 85 * len(s | t) for t in known) - 1 if s else 0) for i, s in rows)
+    assert max(n or 0 for _, n in want) > ngram_join.PAIRED_ROWS
+    got = ngram_join.ngram_groups(docs, 4, 85, count_links=True).select("doc_id", "n_links").collect()
+    assert collections.Counter(map(tuple, got)) == want
+
+
 def test_one_per_group_keeps_one_row(docs):
     kept = [r.doc_id for r in ngram_join.one_per_group(docs, 4, 85).collect()]
     assert kept.count(113) == 0 and kept.count(3) == 1 and {None, 110, 111, 112, 114} <= set(kept)
