@@ -15,7 +15,8 @@ from hirescope.llm.running import draw, pieces_for, running_total
 from hirescope.llm.scratch import Scratch
 
 
-def _weight(level: str, weights: dict[str, float], other: float) -> Column:
+def branch_weight(level: str, weights: dict[str, float], other: float) -> Column:
+    """The weight of the branch named in column ``level``."""
     chosen = F.lit(float(other))
     for name, weight in weights.items():
         chosen = F.when(F.col(level) == name, float(weight)).otherwise(chosen)
@@ -36,20 +37,21 @@ def share_out(branches: DataFrame, parent: list[str]) -> DataFrame:
     levels = (
         branches.withColumn("out_at", out_at)
         .withColumn("level", (F.col("budget") - F.sum("supply").over(so_far) + F.col("supply")) / F.sum("weight").over(rest))
-        .withColumn("lasting", F.when(F.col("out_at") > F.col("level"), F.struct("out_at", "level")))
-        .withColumn("common", F.min("lasting").over(within).getField("level"))
+        .withColumn("lasting", F.when(F.col("out_at") > F.col("level"), F.col("level")))
+        .withColumn("common", F.max("lasting").over(within))  # the first one's; later ones are lower
     )
     share = F.when(F.col("lasting").isNull(), F.col("supply")).otherwise(F.col("weight") * F.col("common"))
     return levels.withColumn("budget", share).drop("out_at", "level", "lasting", "common")
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: float, max_epochs: int, other: float) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float] | None], budget: float, max_epochs: int, other: float) -> DataFrame:
     """Tokens for every leaf; ``leaves`` has the level columns and ``tokens``."""
     shared = None
     for depth, level in enumerate(levels):
         parent = levels[:depth]
         branches = leaves.groupBy(*parent, level).agg((F.sum("tokens") * float(max_epochs)).alias("supply"))
-        branches = branches.withColumn("weight", _weight(level, weights.get(level, {}), other))
+        named = weights.get(level, {})
+        branches = branches.withColumn("weight", F.greatest("supply", F.lit(1.0)) if named is None else branch_weight(level, named, other))
         branches = branches.join(shared, parent) if parent else branches.withColumn("budget", F.lit(float(budget)))
         shared = share_out(branches, parent).select(*parent, level, "budget")
     return shared
@@ -58,10 +60,11 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 def mix(
     docs: DataFrame,
     levels: list[str],
-    weights: dict[str, dict[str, float]],
+    weights: dict[str, dict[str, float] | None],
     tokens: Column,
     budget: float | None = None,
     max_epochs: int = 4,
+    min_epochs: int = 0,
     other: float = 1.0,
     id_col: str = "doc_id",
     seed: int = 0,
@@ -70,8 +73,10 @@ def mix(
 
     ``weights`` gives weights by level and branch name, relative to those of the
     siblings; unnamed branches have weight ``other``.  All weights are positive.
+    None instead of a level's weights shares out by the tokens that branches have.
     ``budget`` is the number of tokens wanted, by default as many as there are; no
-    row is used more than ``max_epochs`` times, so a larger budget isn't reached.
+    row is used more than ``max_epochs`` times, so a larger budget isn't reached,
+    and none less than ``min_epochs`` times, whatever the budget.
     A leaf may exceed its share by less than one row.
 
     Null branch names are one branch together with empty ones.  Rows without
@@ -100,4 +105,4 @@ def mix(
     shuffled = held.join(plan, keys).withColumn("draw", draw(F.col("epochs") + seed * 1_000, *keys, "id"))
     placed = running_total(shuffled, keys, "draw", ["draw", "id", "tokens"], F.col("tokens"), pieces_for(known[1] or 0))
     started = (F.col("before") < F.col("more") - 1e-3).cast("int")
-    return placed.select("row.*", F.least(F.col("epochs") + started, F.lit(max_epochs)).cast("int").alias("copies"))
+    return placed.select("row.*", F.greatest(F.least(F.col("epochs") + started, F.lit(max_epochs)), F.lit(min_epochs)).cast("int").alias("copies"))

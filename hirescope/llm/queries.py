@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirescope.llm.decontaminate import benchmark_matches
 from hirescope.llm.exact_dedup import exact_duplicates
 from hirescope.llm.line_dedup import drop_boilerplate, html_lines
-from hirescope.llm.mixing import mix
+from hirescope.llm.mixing import branch_weight, mix
 from hirescope.llm.ngram_join import ngram_groups
 from hirescope.llm.personal_data import personal_data
 from hirescope.llm.quality import quality, train_quality
@@ -113,34 +113,46 @@ def site_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_boilerplate(pages.select("page_id", "host", "html"), F.col("host"), html_lines(F.col("html"))).drop("html")
 
 
-#: Half of the mixture from sources that hold less than a tenth of the corpus each.
+#: The group of each source; sources that aren't named are a group of their own.
+SOURCE_GROUPS = {"first": [f"src{i}" for i in range(10)], "second": [f"src{i}" for i in range(10, 20)]}
+
+#: Weights of groups and, within each, of languages; the sources of a language keep their proportions.
 MIXTURE = {
-    "mix_reach": {"bulk": 0.5, "niche": 0.5},
+    "mix_group": {"first": 0.5, "second": 0.5},
     "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "source": None,
 }
+#: Weight of groups and languages that aren't named.
+OTHER = 0.05
+
+
+def _whole_budget(docs: DataFrame) -> float:
+    """The tokens at which the weights leave no document out, at most twice those there are."""
+    branches = docs.groupBy("mix_group", "lang").agg(F.sum("mix_tokens").alias("held"))
+    branches = branches.withColumns({"g": branch_weight("mix_group", MIXTURE["mix_group"], OTHER), "l": branch_weight("lang", MIXTURE["lang"], OTHER)})
+    groups = branches.groupBy("mix_group", "g").agg((F.sum("l") * F.max(F.col("held") / F.col("l"))).alias("needed"), F.sum("held").alias("held"))
+    needed, held = groups.agg(F.sum("g") * F.max(F.col("needed") / F.col("g")), F.sum("held")).first()
+    return min(needed or 0.0, 2.0 * (held or 0))
 
 
 def with_copies(docs: DataFrame, text_bytes: Column) -> DataFrame:
-    """Add ``copies``, how often a document belongs in the mixture by reach, language and source.
+    """Add ``copies``, how often a document belongs in the mixture by source group, language and source.
 
-    Also adds what that rests on: ``mix_reach`` (bulk: the source holds at least a
-    tenth of all tokens) and ``mix_tokens`` (one for every four of ``text_bytes``).
+    Every document belongs in it once at least: scarce groups and languages reach
+    their weights by repetition, not by leaving out others.  Also adds what that rests
+    on: ``mix_group`` and ``mix_tokens`` (one for every four of ``text_bytes``).
     """
-    tokens = F.coalesce(F.ceil(text_bytes / 4), F.lit(0))
-    sizes = docs.groupBy("source").agg(F.sum(tokens).alias("held")).persist()
-    total = sizes.agg(F.sum("held")).first()[0] or 0
-    # At most ten sources can be that large.
-    bulk = [row.source for row in sizes.where((F.col("held") * 10 >= total) & (F.col("held") > 0)).collect() if row.source is not None]
-    sizes.unpersist()
-    reach = F.when(F.col("source").isin(bulk), "bulk").otherwise("niche") if bulk else F.lit("niche")
-    described = docs.withColumns({"mix_reach": reach, "mix_tokens": tokens})
-    return mix(described, ["mix_reach", "lang", "source"], MIXTURE, F.col("mix_tokens"), other=0.05)
+    group = F.lit("other")
+    for name, sources in SOURCE_GROUPS.items():
+        group = F.when(F.col("source").isin(sources), name).otherwise(group)
+    described = docs.withColumns({"mix_group": group, "mix_tokens": F.coalesce(F.ceil(text_bytes / 4), F.lit(0))})
+    return mix(described, ["mix_group", "lang", "source"], MIXTURE, F.col("mix_tokens"), budget=_whole_budget(described), min_epochs=1, other=OTHER)
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each document belongs in the training mixture."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "lang", "source", F.octet_length("text").alias("bytes"))
-    return with_copies(docs, F.col("bytes")).select("doc_id", F.col("mix_reach").alias("reach"), "lang", "source", F.col("mix_tokens").alias("n_tokens"), "copies")
+    return with_copies(docs, F.col("bytes")).select("doc_id", F.col("mix_group").alias("source_group"), "lang", "source", F.col("mix_tokens").alias("n_tokens"), "copies")
 
 
 def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
