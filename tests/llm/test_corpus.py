@@ -171,6 +171,15 @@ def test_boilerplate_lines_go_per_site(spark):
     assert got[3].text == "Own line 3" and got[3].n_dropped == 1 and got[20].text == "Menu" and got[21].text == "" and len(got) == 12
 
 
+def test_boilerplate_goes_from_small_and_varied_sites(spark):
+    pages = [(i, "small", f"<p>Own {i}</p><p>Footer</p>") for i in range(2)]
+    pages += [(i, "large", f"<p>Own {i}</p>" + "<p>One of several footers</p>" * (i % 8 == 0)) for i in range(10, 330)]
+    pages += [(i, "twice", "<p>The same article</p>") for i in (400, 401)] + [(402, "twice", "<p>Another</p>")]
+    table = spark.createDataFrame(pages, "page_id int, host string, html string")
+    got = {r.page_id: r.text for r in drop_boilerplate(table, F.col("host"), html_lines(F.col("html"))).collect()}
+    assert got == {i: f"Own {i}" for i in [0, 1, *range(10, 330)]} | {400: "The same article", 401: "The same article", 402: "Another"}
+
+
 def test_mixture_reaches_weights_and_respects_supply(spark):
     rows = [(i, "web", "en", 10) for i in range(600)] + [(i, "web", "de", 10) for i in range(600, 610)] + [(i, "book", "en", 10) for i in range(610, 1000)] + [(1000, None, None, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, kind string, lang string, size int")
