@@ -13,8 +13,10 @@ from hirescope.llm.decontaminate import benchmark_matches
 from hirescope.llm.exact_dedup import exact_duplicates
 from hirescope.llm.line_dedup import drop_boilerplate, html_lines
 from hirescope.llm.mixing import branch_weight, mix
+from hirescope.llm.near_vectors import near_vectors
 from hirescope.llm.ngram_join import ngram_groups
 from hirescope.llm.personal_data import personal_data
+from hirescope.llm.phrases import collocations
 from hirescope.llm.quality import quality, train_quality
 from hirescope.llm.sharding import shard
 from hirescope.llm.toxicity import toxicity, train_toxicity
@@ -167,3 +169,14 @@ def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are copies of another, and which one of each group stays."""
     return exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label that are linked by a cosine of 0.93 or more."""
+    groups = near_vectors(read_table(spark, base_dir, "embeddings"), cosine=0.93)
+    return groups.select("vec_id", "n_links", F.col("group_id").alias("component_id"), (F.col("vec_id") == F.col("group_id")).alias("kept"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two thousand most telling phrases of two to four words in each language."""
+    return collocations(read_table(spark, base_dir, "documents"))
