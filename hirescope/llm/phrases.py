@@ -63,7 +63,7 @@ def _runs(texts: pa.Array, salt: np.ndarray) -> _Runs:
     low = LOWER[held]
     starts, stops = spans(low, at, _WORD_BYTES)
     text = np.searchsorted(at, starts, side="right") - 1
-    ends = np.concatenate([[0], np.cumsum(_PIECE_ENDS[low])])
+    ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(_PIECE_ENDS[low], dtype=np.int32)])
     joined = np.zeros(len(starts), bool)
     joined[:-1] = (text[1:] == text[:-1]) & (ends[starts[1:]] == ends[stops[:-1]])
     return _Runs(mix(hash_spans(low, starts, stops) ^ salt[text]), text, joined, low, starts, stops)
@@ -81,7 +81,7 @@ def _salts(groups: pa.Array) -> np.ndarray:
 
 def _batches(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, _Runs]]:
     start = 0
-    for texts in slices(batch.column(1), 16 << 20):
+    for texts in slices(batch.column(1)):
         groups = batch.column(0).slice(start, len(texts))
         start += len(texts)
         yield groups, _runs(texts, _salts(groups))
