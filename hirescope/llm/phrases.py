@@ -9,9 +9,9 @@ ones are sums over them.
 A run that almost always continues the same way is no phrase of its own: such
 unary stretches of the graph are merged into the longer phrase.
 
-Most runs of a corpus are rare.  A sketch of how often neighbouring words meet
-tells which ones can't be frequent, and runs end there as they do at the end of a
-piece.  This leaves the counts of frequent phrases as they are.
+Most runs of a corpus are rare.  Words and pairs of neighbours are counted first, by
+hash, and runs end before a rare pair as they do at the end of a piece.  This leaves
+the counts of frequent phrases as they are.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.llm.scratch import Scratch
-from hirescope.llm.sketch import CEILING, at_most, count_min
+from hirescope.llm.sketch import at_most, count_min
 from hirescope.llm.words import LOWER, hash_spans, mix, raw_bytes, slices, spans
 
 LONGEST = 4
@@ -90,12 +90,17 @@ def _batches(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, _Runs]]:
 def _longest_runs(texts: DataFrame, least: int, sketch_bits: int) -> DataFrame:
     """(grp, run, n_words, times): from every word the run of up to four words that may be frequent; n_words 0 counts all words."""
 
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, runs in _batches(batch):
+                found, times = np.unique(np.concatenate([runs.hashes, _neighbours(runs.hashes)[runs.joined[:-1]]]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int32))], names=["pair", "times"])
+
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, runs in _batches(batch):
-            yield np.concatenate([runs.hashes, _neighbours(runs.hashes)[runs.joined[:-1]]])
+        yield batch.column(0).to_numpy().view(np.uint64)
 
-    sketch = texts.sparkSession.sparkContext.broadcast(count_min(texts, hashes_of, 1, sketch_bits))
-    wanted = min(least, CEILING)
+    often = texts.mapInArrow(pairs, "pair bigint, times int").groupBy("pair").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    frequent = texts.sparkSession.sparkContext.broadcast(count_min(often.select("pair"), hashes_of, 1, sketch_bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,8 +109,8 @@ def _longest_runs(texts: DataFrame, least: int, sketch_bits: int) -> DataFrame:
                 if not n:
                     continue
                 goes_on = np.zeros(n + LONGEST, bool)
-                goes_on[: n - 1] = runs.joined[:-1] & (at_most(sketch.value, _neighbours(runs.hashes)) >= wanted)
-                first = np.flatnonzero(at_most(sketch.value, runs.hashes) >= wanted)
+                goes_on[: n - 1] = runs.joined[:-1] & (at_most(frequent.value, _neighbours(runs.hashes)) > 0)
+                first = np.flatnonzero(at_most(frequent.value, runs.hashes))
                 words, parts, alive, length = runs.words(), [], np.ones(len(first), bool), np.zeros(len(first), np.int32)
                 for k in range(LONGEST):
                     parts.append(words.take(pa.array(np.minimum(first + k, n - 1), mask=~alive)))
@@ -177,7 +182,8 @@ def collocations(docs: DataFrame, text_col: str = "text", group_col: str = "lang
     is left out.  Phrases are ranked from 1 by score, then count, then text; ``limit`` stay.
 
     A null text is empty, a null group is ``und``.  Repeated rows count each time.
-    ``sketch_bits`` sets the size of the sketch (one byte per counter), which changes how much is shuffled but not the result.
+    ``sketch_bits`` sets the size of the table of frequent pairs that every task gets (one
+    byte per entry).  It changes how much is shuffled but not the result.
     """
     scratch = Scratch(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(docs[group_col].cast("string"), F.lit("und")).alias("grp"), docs[text_col].alias("text"))
