@@ -81,7 +81,7 @@ def _salts(groups: pa.Array) -> np.ndarray:
 
 def _batches(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, _Runs]]:
     start = 0
-    for texts in slices(batch.column(1)):
+    for texts in slices(batch.column(1), 2 << 20):
         groups = batch.column(0).slice(start, len(texts))
         start += len(texts)
         yield groups, _runs(texts, _salts(groups))
@@ -111,13 +111,18 @@ def _longest_runs(texts: DataFrame, least: int, sketch_bits: int) -> DataFrame:
                 goes_on = np.zeros(n + LONGEST, bool)
                 goes_on[: n - 1] = runs.joined[:-1] & (at_most(frequent.value, _neighbours(runs.hashes)) > 0)
                 first = np.flatnonzero(at_most(frequent.value, runs.hashes))
-                words, parts, alive, length = runs.words(), [], np.ones(len(first), bool), np.zeros(len(first), np.int32)
+                words, at = runs.words(), runs.text[first]
+                single = ~goes_on[first]
+                alone = pa.table({"grp": groups.take(pa.array(at[single])), "run": words.take(pa.array(first[single]))}).group_by(["grp", "run"]).aggregate([([], "count_all")])
+                yield from _as_rows(alone["grp"], alone["run"], pa.array(np.ones(len(alone), np.int32)), alone["count_all"])
+                first, at = first[~single], at[~single]
+                parts, alive, length = [], np.ones(len(first), bool), np.zeros(len(first), np.int32)
                 for k in range(LONGEST):
                     parts.append(words.take(pa.array(np.minimum(first + k, n - 1), mask=~alive)))
                     length += alive
                     alive = alive & goes_on[first + k]
                 run = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()), null_handling="skip")
-                found = pa.table({"grp": groups.take(pa.array(runs.text[first])), "run": run, "n_words": length})
+                found = pa.table({"grp": groups.take(pa.array(at)), "run": run, "n_words": length})
                 counted = found.group_by(["grp", "run", "n_words"]).aggregate([([], "count_all")])
                 total = np.bincount(runs.text, minlength=len(groups))
                 yield from _as_rows(counted["grp"], counted["run"], counted["n_words"], counted["count_all"])
