@@ -7,8 +7,14 @@ within the file) and the landed text columns, ready for
 
 from __future__ import annotations
 
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hirescope.operators.landing import POSTING_TEXT_COLUMNS
 
@@ -17,7 +23,8 @@ CSV_FORMAT = {"quote": '"', "escape": '"', "multiLine": "true"}
 
 
 def _file_name() -> Column:
-    return F.col("_metadata.file_name").alias("source_file")
+    """Spark writes blanks and brackets of a name as they are written in a URL."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file")
 
 
 def _line_no(first: int) -> Column:
@@ -64,3 +71,57 @@ def write_csv(df: DataFrame, path: str) -> None:
     flat = [F.array_join(c, ", ").alias(c) if kind.startswith("array") else F.col(c) for c, kind in df.dtypes]
     keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     df.select(*flat).write.mode("overwrite").options(header="true", nullValue="", quote='"', escape='"', **keep_spaces).csv(path)
+
+
+def read_board_files(spark: SparkSession, path: str) -> DataFrame:
+    """All records of the CSV and JSON files in ``path``, with every column that any of them has.
+
+    CSV files (``*.csv``) start with a header line each; JSON files (``*.json``) hold an
+    array of objects.  Columns are matched by name, so the order of columns and files doesn't
+    matter; a column that a file lacks is null.  Values are text as written, numbers in plain
+    digits.  A list stays a list, and text of other files in the same column a list of one.
+
+    Adds ``source_file``, the name of the record's file, and ``line_no``, its place there from 1,
+    unless the file states one itself.  No file at all is an error.
+    """
+    parts = [*_csv_records(spark, path), *_json_records(spark, path)]
+    if not parts:
+        raise FileNotFoundError(f"no CSV or JSON file in {path}")
+    lists = {c for part in parts for c, kind in part.dtypes if kind.startswith("array")}
+    for i, part in enumerate(parts):
+        texts = [c for c, kind in part.dtypes if c in lists and not kind.startswith("array")]
+        parts[i] = part.withColumns({c: F.when(_column(c).isNotNull(), F.array(_column(c))) for c in texts}) if texts else part
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _located(records: DataFrame) -> DataFrame:
+    placed = records.withColumn("source_file", _file_name())
+    if "line_no" in records.columns:
+        return placed
+    return placed.withColumn("_place", F.monotonically_increasing_id()).withColumn("line_no", _line_no(1).cast("string")).drop("_place")
+
+
+def _csv_records(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One table for each header that CSV files in ``path`` have; only headers and file names come to the driver."""
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(path)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    placed = lines.select("value", place.alias("place"), F.col("_metadata.file_path").alias("file"))
+    headers = placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    found = []
+    for row in headers.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).orderBy("header").collect():
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]))
+        schema = StructType([StructField(name, StringType()) for name in names])
+        files = [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(file)) for file in row["files"]]
+        found.append(_located(spark.read.schema(schema).options(header="true", **CSV_FORMAT).csv(files)))
+    return found
+
+
+def _json_records(spark: SparkSession, path: str) -> list[DataFrame]:
+    files = spark.read.option("pathGlobFilter", "*.json")
+    if files.format("binaryFile").load(path).select("path").isEmpty():
+        return []
+    return [_located(spark.read.option("pathGlobFilter", "*.json").options(multiLine="true", primitivesAsString="true").json(path))]

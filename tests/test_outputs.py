@@ -1,12 +1,14 @@
 """Files that jobs read and tables that they leave."""
 
 import json
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.operators.calls import CALL_COLUMNS
 from hirescope.operators.landing import land_lines
-from hirescope.plans import outputs
+from hirescope.plans import analysis, outputs
 from hirescope.sources.files import read_posting_csv, read_posting_json, write_csv
 
 
@@ -63,3 +65,40 @@ def test_cleaning_leaves_its_tables(spark, small_dir, tmp_path):
     assert all(t.count() > 0 for t in tables.values())
     text = spark.read.options(header="true", multiLine="true", escape='"').csv(str(tmp_path / "clean_postings_csv"))
     assert text.columns == clean.columns and text.count() == clean.count()
+
+
+def test_files_with_different_columns_are_merged_by_name(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    folder = str(tmp_path / "in")
+    with pytest.raises(FileNotFoundError):
+        outputs.merge_board_files(spark, folder)
+    (tmp_path / "in" / "itviec_jobs_20260301_101500.csv").write_bytes('line_no,job_title,perks\n1," Dev ""Java"", C:\\tmp ","one\r\ntwo, three"\n2,N/A,\n'.encode())
+    (tmp_path / "in" / "TopCV jobs [2].csv").write_text("\ufeffperks,skills,job_title\n,Excel,Kế toán\n007,,Tester\n", encoding="utf-8")
+    records = [{"job_id": "f1", "source": "TopDev VN", "salary_min": 15000000, "skills": ["sql", None], "fetched_at": "2026-03-02 08:00:00.123456"}, {"job_id": "f2", "source": " ", "perks": "null"}]
+    (tmp_path / "in" / "feed.json").write_text(json.dumps(records, indent=1))
+    for _ in range(2):
+        merged = outputs.merge_board_files(spark, folder, str(tmp_path / "out"))
+    rows = {r.record_id: r for r in merged.collect()}
+    assert len(rows) == merged.count() == 6
+    java, blank = rows["itviec_jobs_20260301_101500.csv#1"], rows["itviec_jobs_20260301_101500.csv#2"]
+    assert (java.source, java.crawl_date, java.job_title, java.perks, java.skills) == ("itviec", datetime(2026, 3, 1, 10, 15), ' Dev "Java", C:\\tmp ', "one\r\ntwo, three", None)
+    assert (blank.job_title, blank.perks) == (None, None)
+    first, second = rows["TopCV jobs [2].csv#1"], rows["TopCV jobs [2].csv#2"]
+    assert (first.source, first.job_title, first.skills, first.perks) == ("topcv", "Kế toán", ["Excel"], None)
+    assert (second.job_title, second.skills, second.perks) == ("Tester", None, "007")
+    assert (rows["f1"].source, rows["f1"].salary_min, rows["f1"].skills, rows["f1"].crawl_date) == ("topdev", "15000000", ["sql", None], datetime(2026, 3, 2, 8, 0, 0, 123456))
+    assert (rows["f2"].source, rows["f2"].perks, rows["f2"].skills) == ("feed", None, None)
+
+
+def test_published_features_read_back_unchanged(spark, small_dir, tmp_path):
+    for _ in range(2):
+        back = outputs.publish_csv(spark, small_dir, str(tmp_path))
+    features = analysis.feature_table(spark, small_dir)
+    skills = F.nullif(F.array_join("skills_extracted", ", "), F.lit(""))
+    want = features.withColumns({"posted_date": F.to_date("posted_date"), "deadline": F.to_date("deadline"), "skills_extracted": skills})
+    assert dict(back.dtypes)["salary_avg"] == "double"
+    assert back.count() == features.count() > 0
+    assert back.exceptAll(want).count() == 0
+    texts = spark.read.options(header="true", multiLine="true", escape='"')
+    assert texts.csv(str(tmp_path / "salaried_postings")).count() == features.where("has_salary = 1").count()
+    assert texts.csv(str(tmp_path / "clean_postings")).count() == features.count()
