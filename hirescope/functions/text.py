@@ -6,7 +6,9 @@ lower-case key used for matching: lower-case, compatibility decomposition with
 combining marks dropped, ``đ`` to ``d``, runs of anything but ``a-z0-9`` to one
 space, trimmed.
 
-Spark has no Unicode normaliser, so NFC runs in one vectorised pandas UDF.
+Spark has no Unicode normaliser, so text is normalised in one vectorised pandas UDF,
+which also settles white space: on long descriptions that is several times faster
+than regular expressions, and Spark computes it once however often it is used.
 Accent folding for slugs stays in the JVM: a ``translate`` table generated once
 from ``unicodedata`` maps every precomposed letter to its base letter, and a
 regex then deletes any combining marks left by decomposed input.
@@ -48,8 +50,8 @@ def nfc(col: Column) -> Column:
 
 def null_if_marker(col: Column) -> Column:
     """Null for null-like text (after trimming white space)."""
-    trimmed = F.regexp_replace(col, r"^" + WS_CLASS + r"+|" + WS_CLASS + r"+$", "")
-    return F.when(col.isNull() | trimmed.isin(NULL_MARKERS), F.lit(None).cast("string")).otherwise(col)
+    marker = rf"\A{WS_CLASS}*(?:{'|'.join(NULL_MARKERS)}){WS_CLASS}*\z"
+    return F.when(~col.rlike(marker), col)
 
 
 def collapse_ws(col: Column) -> Column:
@@ -57,9 +59,20 @@ def collapse_ws(col: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(col, WS_RUN, " ")), F.lit(""))
 
 
+@pandas_udf(StringType())
+def _normalized(values: pd.Series) -> pd.Series:
+    def one(v):
+        if v is None or (isinstance(v, float) and v != v):
+            return None
+        text = " ".join(unicodedata.normalize("NFC", v).split())
+        return None if text in NULL_MARKERS else text
+
+    return values.map(one)
+
+
 def normalize(col: Column) -> Column:
     """Normalised free text: null markers to null, NFC, white space collapsed."""
-    return collapse_ws(nfc(null_if_marker(col)))
+    return _normalized(col)
 
 
 def normalize_composed(col: Column) -> Column:
