@@ -9,15 +9,15 @@ ones are sums over them.
 A run that almost always continues the same way is no phrase of its own: such
 unary stretches of the graph are merged into the longer phrase.
 
-Most runs of a corpus are rare.  Words and pairs of neighbours are counted first, by
-hash, and runs end before a rare pair as they do at the end of a piece.  This leaves
-the counts of frequent phrases as they are.
+Most runs of a corpus are rare.  Words, pairs and then triples of frequent pairs are counted
+first, by hash, and a run ends where it would become rare as it does at the end of a piece.
+This leaves the counts of frequent phrases as they are.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,20 +87,49 @@ def _batches(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, _Runs]]:
         yield groups, _runs(texts, _salts(groups))
 
 
-def _longest_runs(texts: DataFrame, least: int, sketch_bits: int) -> DataFrame:
-    """(grp, run, n_words, times): from every word the run of up to four words that may be frequent; n_words 0 counts all words."""
+def _pairs(runs: _Runs, frequent: np.ndarray) -> np.ndarray:
+    """Whether each word and the next are in one piece and a frequent pair; a few more entries than words."""
+    found = np.zeros(len(runs.hashes) + LONGEST, bool)
+    pairs = _neighbours(runs.hashes)
+    found[: len(pairs)] = runs.joined[:-1] & (at_most(frequent, pairs) > 0)
+    return found
+
+
+def _triples(runs: _Runs) -> np.ndarray:
+    return _neighbours(_neighbours(runs.hashes))
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _frequent(texts: DataFrame, least: int, sketch_bits: int, hashes_in: Callable[[_Runs], np.ndarray]) -> np.ndarray:
+    """A table of the runs that occur ``least`` times, of those that ``hashes_in`` gives for some words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, runs in _batches(batch):
-                found, times = np.unique(np.concatenate([runs.hashes, _neighbours(runs.hashes)[runs.joined[:-1]]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int32))], names=["pair", "times"])
+                found, times = np.unique(hashes_in(runs), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int32))], names=["run", "times"])
 
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch.column(0).to_numpy().view(np.uint64)
 
-    often = texts.mapInArrow(pairs, "pair bigint, times int").groupBy("pair").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-    frequent = texts.sparkSession.sparkContext.broadcast(count_min(often.select("pair"), hashes_of, 1, sketch_bits))
+    often = texts.mapInArrow(count, "run bigint, times int").groupBy("run").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    return count_min(often.select("run"), hashes_of, 1, sketch_bits)
+
+
+def _longest_runs(texts: DataFrame, least: int, sketch_bits: int) -> DataFrame:
+    """(grp, run, n_words, times): from every word the run of up to four words that may be frequent; n_words 0 counts all words."""
+
+    def short_runs(runs: _Runs) -> np.ndarray:
+        return np.concatenate([runs.hashes, _neighbours(runs.hashes)[runs.joined[:-1]]])
+
+    short = _frequent(texts, least, sketch_bits, short_runs)
+    known = texts.sparkSession.sparkContext.broadcast(short)
+
+    def longer_runs(runs: _Runs) -> np.ndarray:
+        pair, triples = _pairs(runs, known.value), _triples(runs)
+        return triples[pair[: len(triples)] & pair[1 : len(triples) + 1]]
+
+    longer = _frequent(texts, least, sketch_bits, longer_runs)
+    frequent = texts.sparkSession.sparkContext.broadcast(np.maximum(short, longer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,19 +137,20 @@ def _longest_runs(texts: DataFrame, least: int, sketch_bits: int) -> DataFrame:
                 n = len(runs.hashes)
                 if not n:
                     continue
-                goes_on = np.zeros(n + LONGEST, bool)
-                goes_on[: n - 1] = runs.joined[:-1] & (at_most(frequent.value, _neighbours(runs.hashes)) > 0)
+                pair, triples = _pairs(runs, frequent.value), _triples(runs)
+                triple = np.zeros(n + LONGEST, bool)
+                triple[: len(triples)] = pair[: len(triples)] & pair[1 : len(triples) + 1] & (at_most(frequent.value, triples) > 0)
                 first = np.flatnonzero(at_most(frequent.value, runs.hashes))
                 words, at = runs.words(), runs.text[first]
-                single = ~goes_on[first]
+                single = ~pair[first]
                 alone = pa.table({"grp": groups.take(pa.array(at[single])), "run": words.take(pa.array(first[single]))}).group_by(["grp", "run"]).aggregate([([], "count_all")])
                 yield from _as_rows(alone["grp"], alone["run"], pa.array(np.ones(len(alone), np.int32)), alone["count_all"])
                 first, at = first[~single], at[~single]
                 parts, alive, length = [], np.ones(len(first), bool), np.zeros(len(first), np.int32)
-                for k in range(LONGEST):
+                for k, goes_on in enumerate([pair[first], triple[first], triple[first + 1], False]):
                     parts.append(words.take(pa.array(np.minimum(first + k, n - 1), mask=~alive)))
                     length += alive
-                    alive = alive & goes_on[first + k]
+                    alive = alive & goes_on
                 run = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()), null_handling="skip")
                 found = pa.table({"grp": groups.take(pa.array(at)), "run": run, "n_words": length})
                 counted = found.group_by(["grp", "run", "n_words"]).aggregate([([], "count_all")])

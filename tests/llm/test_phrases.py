@@ -49,5 +49,10 @@ def test_phrases_and_their_counts(spark, texts, least, limit, sketch_bits):
     assert sorted(map(tuple, found.collect())) == expected(texts, least, limit)
 
 
+def test_texts_without_words_or_with_one(spark):
+    for texts in ([("en", None), ("en", ""), (None, " .\n")], [("en", "word")]):
+        assert collocations(spark.createDataFrame(texts, "lang string, text string"), least=1, sketch_bits=16).collect() == []
+
+
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string"), sketch_bits=16).collect() == []
