@@ -38,6 +38,8 @@ FREQUENT_LIMIT = 250_000
 PAIRED_ROWS = 32
 #: N-grams in a block of sets whose links are counted together; a set counts as 256 at least.
 BLOCK_NGRAMS = 1 << 18
+#: Bits of the filter that keeps texts without a possible partner from being moved.
+FILTER_BITS = 1 << 26
 
 _FEATURES = "struct<size:int,set_id:bigint,rare:array<bigint>>"
 
@@ -167,11 +169,34 @@ def _crowd_pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     return pairs.where(reach >= _least_overlap(percent)).select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
 
 
+def _may_be_among(ids: DataFrame) -> Column:
+    """True for every ``id`` that ``ids`` has, and false for nearly all others.
+
+    The filter has one bit per hash value, so its size is fixed.  When very many ids fill
+    it, it lets more rows through than it need, but never holds back a right one.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))"))
+    held = ids.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(bits.alias("bits")).toArrow()
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words[held["word"].to_numpy()] = held["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(words)
+
+    def among(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for places in batches:
+            at = places.to_numpy()
+            yield pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    among.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(among, "boolean")(place)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The pairs that are similar when all their n-grams are compared, and the n-grams of all sets in ``pairs``."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "id"), "set_id")
-    texts = docs.join(nodes.select("id").distinct(), "id").select(_whole_sets(n)("text").alias("s")).select("s.set_id", "s.grams")
-    whole = scratch.keep(texts.join(nodes.select("set_id"), "set_id").dropDuplicates(["set_id"]), "whole")
+    nodes = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "id"), "set_id"), "nodes")
+    texts = docs.where(_may_be_among(nodes)).join(nodes, "id").select("set_id", _whole_sets(n)("text").alias("s"))
+    # An id may come with several texts, of which only one has the set that was asked for.
+    whole = scratch.keep(texts.where("set_id = s.set_id").select("set_id", "s.grams").dropDuplicates(["set_id"]), "whole")
     a, b = (whole.select(F.col("set_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("a", "b"))
     common = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - common
@@ -279,6 +304,11 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     alone.  Rows without an id get a null group.  Repeated ids count as rows of
     their own.
     """
+    return _grouped(docs, n, percent, id_col, text_col, count_links).drop("set_id")
+
+
+def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str, count_links: bool) -> DataFrame:
+    """``ngram_groups`` with the ``set_id`` of each row's n-grams."""
     scratch = Scratch(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = scratch.keep(docs.select("id", _features(docs, n, percent).alias("f")).select("id", "f.*"), "described")
@@ -325,21 +355,27 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
         F.col("size").cast("long").alias("n_ngrams"),
         F.when(F.col("id").isNotNull(), F.coalesce("group_id", alone)).alias("group_id"),
         *([F.when(F.col("id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links")] if count_links else []),
+        "set_id",
     )
 
 
 def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep the document with the smallest id of every group of ``ngram_groups``; columns stay as they are.
 
-    Of rows repeated with the same id and text one stays.  Rows without an id and
-    documents without words all stay.
+    Of rows repeated with the same id and text one stays; an id's other texts stay
+    unless they are in the group of a smaller id.  Rows without an id and documents
+    without words all stay.
     """
     scratch = Scratch(docs.sparkSession, "one-per-group")
-    groups = scratch.keep(ngram_groups(docs, n, percent, id_col, text_col), "groups").where(F.col(id_col).isNotNull())
-    others = scratch.keep(groups.where(F.col(id_col) != F.col("group_id")).select(id_col).distinct(), "others")
-    repeated = scratch.keep(groups.groupBy(id_col).count().where("count > 1").select(id_col), "repeated")
+    groups = scratch.keep(_grouped(docs, n, percent, id_col, text_col, False).withColumnRenamed(id_col, "id"), "groups").where("id is not null")
+    by_id = groups.groupBy("id").agg(F.bool_or(F.col("id") == F.col("group_id")).alias("stays"), F.count("*").alias("times"))
+    others = scratch.keep(by_id.where("not stays").select(F.col("id").alias(id_col)), "others")
+    repeated = scratch.keep(by_id.where("stays and times > 1").select("id"), "repeated")
     left = docs.join(others, id_col, "left_anti")
     if not repeated.isEmpty():
-        twice = left.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
-        left = left.join(repeated, id_col, "left_anti").unionByName(twice)
+        again = repeated.withColumnRenamed("id", id_col)
+        twice = left.join(again, id_col, "left_semi").dropDuplicates([id_col, text_col])
+        gone = groups.where("id <> group_id").join(repeated, "id", "left_semi").select("id", "set_id").distinct()
+        known = twice.select(F.struct(*(twice[c] for c in docs.columns)).alias("row"), twice[id_col].alias("id"), _whole_sets(n)(twice[text_col])["set_id"].alias("set_id"))
+        left = left.join(again, id_col, "left_anti").select(*docs.columns).unionByName(known.join(gone, ["id", "set_id"], "left_anti").select("row.*"))
     return left.select(*docs.columns)

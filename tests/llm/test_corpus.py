@@ -84,6 +84,21 @@ def test_one_per_group_keeps_one_row(docs):
     assert kept.count(113) == 0 and kept.count(3) == 1 and {None, 110, 111, 112, 114} <= set(kept)
 
 
+def test_one_per_group_keeps_the_other_text_of_a_repeated_id(spark):
+    rng = random.Random(3)
+    first, second, third = (invented_text(rng, 40) for _ in range(3))
+    rows = [(1, first, "a"), (2, first, "b"), (2, second, "c"), (2, second, "c"), (3, second, "d"), (4, third, "e"), (4, None, "f")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, set_id string")
+    kept = ngram_join.one_per_group(table).collect()
+    assert sorted(r.set_id for r in kept) == ["a", "c", "e", "f"]
+
+
+def test_the_filter_of_moved_texts_loses_none(docs, monkeypatch):
+    want = collections.Counter(map(tuple, ngram_join.ngram_groups(docs, 4, 85, count_links=True).collect()))
+    monkeypatch.setattr(ngram_join, "FILTER_BITS", 64)
+    assert collections.Counter(map(tuple, ngram_join.ngram_groups(docs, 4, 85, count_links=True).collect())) == want
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40), (41, 50), (7, 7)], "a bigint, b bigint")
     roots = {r.node: r.root for r in connected_components(links, Scratch(spark, "test")).collect()}
