@@ -26,6 +26,13 @@ FACTORS = 4
 #: Terms enter the model if their share of toxic texts differs from that of other
 #: texts by this many standard errors; the rest would only add noise.
 LEAST_CONTRAST = 4.0
+#: Terms that say nothing alone also enter if texts with a certain second term differ, by
+#: this many standard errors, from what either term suggests.  There are millions of pairs,
+#: so chance reaches a lower value.
+LEAST_PAIR_CONTRAST = 6.0
+#: The most frequent terms, whose pairs are looked at, and the texts that a pair must be in.
+PAIRED_TERMS = 2048
+LEAST_PAIR_TEXTS = 20
 #: A word also counts by its first letters (in bytes), which its forms share.
 OPENING_BYTES = 5
 
@@ -64,6 +71,34 @@ def telling_terms(terms: np.ndarray, first: np.ndarray, labels: np.ndarray) -> n
     return np.abs(toxic / n_toxic - (with_term - toxic) / (n - n_toxic)) / error >= LEAST_CONTRAST
 
 
+def meeting_terms(terms: np.ndarray, first: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For every term whether it changes what another one says about the label."""
+    common = np.argsort(-np.bincount(terms, minlength=TERMS), kind="stable")[:PAIRED_TERMS]
+    place = np.full(TERMS, -1)
+    place[common] = np.arange(len(common))
+    both = np.zeros((2, len(common), len(common)), np.float32)
+    for label in (0, 1):
+        texts = np.flatnonzero(labels == label)
+        for chosen in np.split(texts, range(2048, len(texts), 2048)):
+            has = np.zeros((len(chosen), len(common)), np.float32)
+            for row, text in enumerate(chosen):
+                at = place[terms[first[text] : first[text + 1]]]
+                has[row, at[at >= 0]] = 1
+            both[label] += has.T @ has
+    found = np.zeros(TERMS, dtype=bool)
+    texts = both[0] + both[1]
+    usual = (labels.sum() + 0.1) / (len(labels) + 1)
+    alone = (np.diag(both[1]) + usual) / (np.diag(texts) + 1)
+    for i in range(len(common)):
+        low, high = np.minimum(alone[i], alone), np.maximum(alone[i], alone)
+        n = np.maximum(texts[i], 1)
+        share = both[1, i] / n
+        above = (share - high) / np.sqrt(high * (1 - high) / n + 1e-12)
+        below = (low - share) / np.sqrt(low * (1 - low) / n + 1e-12)
+        found[common[i]] = ((texts[i] >= LEAST_PAIR_TEXTS) & (np.maximum(above, below) >= LEAST_PAIR_CONTRAST)).any()
+    return found
+
+
 def only(keep: np.ndarray, terms: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts without the terms that ``keep`` is false for."""
     kept = keep[terms]
@@ -90,7 +125,7 @@ class FactorizationMachine:
     def fit(cls, terms: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int = 15, rate: float = 0.1, decay: float = 1e-4, batch: int = 128, seed: int = 7) -> FactorizationMachine:
         """Minimise log loss with a step size per weight that shrinks as the weight is used."""
         rng = np.random.default_rng(seed)
-        telling = telling_terms(terms, first, labels)
+        telling = telling_terms(terms, first, labels) | meeting_terms(terms, first, labels)
         terms, first = only(telling, terms, first)
         share = (labels.sum() + 0.1) / (len(labels) + 1)
         weights = np.hstack([np.zeros((TERMS, 1)), rng.normal(0, 0.01, (TERMS, FACTORS))]).astype(np.float32)

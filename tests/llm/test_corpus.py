@@ -168,6 +168,20 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert {(r.q, round(r.t, 6)) for r in unlabelled.collect()} == {(0.5, 0.1)}
 
 
+def test_toxicity_of_a_pair_whose_words_are_harmless_alone(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(4_000):
+        left, right = rng.random() < 0.5, rng.random() < 0.5
+        words = [*invented_text(rng, 12).split(), "zebra" if left else "otter", "purple" if right else "yellow"]
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(left == right)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = train_toxicity(table.select("doc_id", "text"), table.where("doc_id % 4 <> 2").select("doc_id", "toxic"))
+    held = table.where("doc_id % 4 = 2").withColumn("t", toxicity(table, model)).collect()
+    assert sum((r.t >= 0.5) == (r.toxic == 1) for r in held) >= 0.95 * len(held)
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("org", "/", True), Rule("example.org", "/es/", False), Rule("com", "/de/", False)]
     urls = ["http://A.Example.org/es/1?x", "https://example.org/en", "notexample.org/es/", "http://my.com/de/x#y", "http://badexample.org/es/", "http://x.org", None, "", "http://other.net/de/7?a=1&b=2"]
