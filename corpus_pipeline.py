@@ -40,8 +40,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Bring sources and languages to their target weights, repeating documents of scarce ones."""
-    chosen = with_copies(docs, F.octet_length("text")).where("copies > 0")
-    return chosen.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    # Packed, so that columns of the documents may have the names that mixing adds.
+    packed = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "lang", "source", F.octet_length("text").alias("bytes"))
+    chosen = with_copies(packed, F.col("bytes")).where("copies > 0")
+    return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
