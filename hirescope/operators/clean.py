@@ -75,10 +75,6 @@ DEDUP_COLUMNS = [
 ]
 
 
-def to_clean_columns(std: DataFrame) -> DataFrame:
-    return std.select(*[F.col(src).alias(name) for name, src in CLEAN_COLUMNS])
-
-
 def surviving_lines(std: DataFrame) -> DataFrame:
     """(source_file, line_no) of the lines left by exact, fuzzy and job-id deduplication.
 
@@ -91,8 +87,11 @@ def surviving_lines(std: DataFrame) -> DataFrame:
     return unique.groupBy("job_id").agg(first.alias("line")).select("line.*")
 
 
-def clean_postings(lines: DataFrame, rules: RuleBook) -> DataFrame:
-    """The 40-column clean posting table (one row per job_id)."""
+def clean_postings(lines: DataFrame, rules: RuleBook, carried: list[str] | None = None) -> DataFrame:
+    """The 40-column clean posting table (one row per job_id).
+
+    Columns of ``lines`` named in ``carried`` follow unchanged; no rule reads them."""
     survivors = surviving_lines(standardize_postings(lines, rules, DEDUP_COLUMNS))
     kept = lines.drop("row_seq").join(survivors, ["source_file", "line_no"], "left_semi")
-    return to_clean_columns(standardize_postings(kept, rules, list(dict.fromkeys(src for _, src in CLEAN_COLUMNS))))
+    std = standardize_postings(kept, rules, list(dict.fromkeys([*(src for _, src in CLEAN_COLUMNS), *(carried or [])])))
+    return std.select(*[F.col(src).alias(name) for name, src in CLEAN_COLUMNS], *(carried or []))

@@ -105,13 +105,17 @@ def block_offsets(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_lines(raw: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """The landed raw table: :func:`distinct_lines` with ``row_seq``, the rank of a
-    line by (source_file, line_no) from 1."""
-    lines = distinct_lines(raw).withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines)))
+def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Add ``row_seq``, the rank of a line by (source_file, line_no) from 1."""
+    blocks = lines.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines)))
     place = F.row_number().over(Window.partitionBy("source_file", "_blk").orderBy("line_no"))
     return (
-        lines.withColumn("_place", place)
-        .join(block_offsets(lines), ["source_file", "_blk"])
-        .select("source_file", "line_no", (F.col("_off") + F.col("_place")).cast("bigint").alias("row_seq"), "source", "crawl_date", *POSTING_TEXT_COLUMNS)
+        blocks.withColumn("_place", place)
+        .join(block_offsets(blocks), ["source_file", "_blk"])
+        .select("source_file", "line_no", (F.col("_off") + F.col("_place")).cast("bigint").alias("row_seq"), *lines.columns[2:])
     )
+
+
+def land_lines(raw: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The landed raw table: :func:`distinct_lines` with ``row_seq``."""
+    return number_lines(distinct_lines(raw), block_lines)
