@@ -87,6 +87,13 @@ def _keys(row: np.ndarray, starts: np.ndarray, depth: int, used: np.ndarray | in
     return np.ascontiguousarray(words.astype(">u4")).view(f"S{4 * depth}").ravel()
 
 
+def _with_previous(keys: np.ndarray, row: np.ndarray | None = None, starts: np.ndarray | None = None) -> np.ndarray:
+    """Keys followed by the word before each start (0 if there is none), or by the highest number."""
+    before = np.full(len(keys), 0xFFFFFFFF) if row is None else np.where(starts > 0, row[starts - 1], 0)
+    parts = [part.view(np.uint8).reshape(len(keys), part.itemsize) for part in (keys, before.astype(">u4"))]
+    return np.ascontiguousarray(np.hstack(parts)).view(f"S{keys.itemsize + 4}").ravel()
+
+
 def _spread(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``first[i], first[i] + 1, ...`` with ``lengths[i]`` numbers for each i, in a row."""
     return np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
@@ -106,16 +113,21 @@ def shard_matches(row: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray
     known = np.diff(stops, prepend=-1) - 1
     enough = known >= shortest
     suffixes = _spread((stops - known)[enough], known[enough] - shortest + 1)
-    keys = _keys(row, suffixes, depth, depth, 0)
+    keys = _with_previous(_keys(row, suffixes, depth, depth, 0), row, suffixes)
     order = np.argsort(keys, kind="stable")
     suffixes, keys = suffixes[order], keys[order]
 
-    low = np.searchsorted(keys, _keys(items.words, items.start, depth, items.window, 0), side="left")
-    high = np.searchsorted(keys, _keys(items.words, items.start, depth, items.window, 0xFFFFFFFF), side="right")
-    query = np.repeat(np.arange(len(low)), high - low)
-    at, start = suffixes[_spread(low, high - low)], items.start[query]
-    begins = (at == 0) | (start == 0) | (row[at - 1] == 0) | (row[at - 1] != items.words[start - 1])
-    query, at, start = query[begins], at[begins], start[begins]
+    least, most = (_keys(items.words, items.start, depth, items.window, rest) for rest in (0, 0xFFFFFFFF))
+    low = np.searchsorted(keys, least, side="left")
+    high = np.searchsorted(keys, _with_previous(most), side="right")
+    # Where the word before is the same too, the match began earlier.
+    inner = _with_previous(least, items.words, items.start)
+    first = (items.start == 0) | (items.words[items.start - 1] == 0)
+    inner_low = np.where(first, high, np.searchsorted(keys, inner, side="left"))
+    inner_high = np.where(first, high, np.searchsorted(keys, inner, side="right"))
+    query = np.concatenate([np.repeat(np.arange(len(low)), n) for n in (inner_low - low, high - inner_high)])
+    at = suffixes[np.concatenate([_spread(low, inner_low - low), _spread(inner_high, high - inner_high)])]
+    start = items.start[query]
 
     size = items.window[query].astype(np.int64)
     going = np.arange(len(query))

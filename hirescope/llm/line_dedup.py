@@ -5,8 +5,9 @@ So lines are counted per host, in pages, and those on too large a share of the
 host's pages are dropped.
 
 Sites vary their footers by language and section, so each one is on a few hundredths
-of the pages only.  Of 1,949 host-footer pairs on 12,820 pages one was below a share of
-0.005, but most long lines that two or three pages of a large host share by chance were.
+of the pages only.  On 64,102 pages of 60 hosts, the shares of long repeated lines had two peaks:
+below 0.0025, where a few articles share a sentence, and from 0.01 to 0.03, where
+footers lie.  The ratio is in the gap between them.
 """
 
 from __future__ import annotations
@@ -30,25 +31,30 @@ def html_lines(html: Column) -> Column:
 def boilerplate(lines: DataFrame, max_share: float, min_pages: int, scratch: Scratch) -> DataFrame:
     """(site, common): hashes of the lines that are on more than ``max_share`` of a site's pages.
 
-    ``lines`` has one row per page with ``site`` and ``lines``.  Pages of a site with
-    equal lines count as one, or an article stored twice would vanish.  A site has at most
+    ``lines`` has one row per page with ``site`` and ``lines``.  Pages of a site count as one
+    for a line if the longest of their other lines is the same, or an article that
+    is stored in several versions would vanish.  A site has at most
     its mean number of lines per page divided by ``max_share`` of them, so the list
     stays short however large the site is.
     """
     # Every page also has a null line, which counts the pages, so that they are parsed only once.
-    hashes = F.concat(F.array(F.lit(None).cast("bigint")), F.transform(F.array_distinct("lines"), lambda line: F.xxhash64(line)))
-    each = lines.select("site", F.xxhash64("lines").alias("page"), F.explode(hashes).alias("line")).distinct()
+    hashed = lines.select("site", F.transform(F.array_distinct("lines"), lambda line: F.struct(F.length(line).alias("length"), F.xxhash64(line).alias("line"))).alias("lines"))
+    longest = hashed.withColumn("longest", F.array_max("lines"))
+    both = longest.withColumn("second", F.array_max(F.filter("lines", lambda line: line != F.col("longest"))))
+    hashes = F.concat(F.array(F.lit(None).cast("bigint")), "lines.line")
+    page = F.when(F.col("line") == F.col("longest.line"), F.col("second.line")).otherwise(F.col("longest.line"))
+    each = both.select("site", "longest", "second", F.explode(hashes).alias("line")).select("site", "line", page.alias("page")).distinct()
     counts = scratch.keep(each.groupBy("site", "line").agg(F.count("*").alias("n")).where((F.col("n") >= min_pages) | F.col("line").isNull()), "counts")
     pages = counts.where("line is null").select("site", F.col("n").alias("pages"))
     common = counts.where("line is not null").join(pages, "site").where(F.col("n") > max_share * F.col("pages"))
     return common.groupBy("site").agg(F.collect_set("line").alias("common"))
 
 
-def drop_boilerplate(pages: DataFrame, site: Column, lines: Column, max_share: float = 0.005, min_pages: int = 2) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: Column, lines: Column, max_share: float = 0.0075, min_pages: int = 2) -> DataFrame:
     """Add ``text`` (the lines that stay), ``n_lines`` and ``n_dropped`` to every page.
 
     A line goes if more than ``max_share`` of its site's pages have it, and at
-    least ``min_pages``; repetitions within a page and copies of a page count once.  Pages without a site
+    least ``min_pages``; repetitions within a page and versions of a page count once.  Pages without a site
     (null) are one site together with those whose site is empty.  A page
     without lines gets an empty text.  Existing columns of these names are replaced.
     """

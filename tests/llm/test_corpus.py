@@ -4,13 +4,15 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hirescope.llm import ngram_join
 from hirescope.llm.components import connected_components
-from hirescope.llm.decontaminate import benchmark_matches, decontaminate
+from hirescope.llm.decontaminate import benchmark_matches, decontaminate, matches_in, read_items
 from hirescope.llm.exact_dedup import exact_duplicates
 from hirescope.llm.line_dedup import drop_boilerplate, html_lines
 from hirescope.llm.mixing import mix
@@ -209,6 +211,46 @@ def test_boilerplate_goes_from_small_and_varied_sites(spark):
     assert got == {i: f"Own {i}" for i in [0, 1, *range(10, 330)]} | {400: "The same article", 401: "The same article", 402: "Another"}
 
 
+def test_versions_of_an_article_keep_their_sentences(spark):
+    story = "<p>The council met on Monday.</p><p>It agreed on a new bridge over the river.</p><p>Works start soon.</p>"
+    pages = [(i, "news", f"<p>Updated {i} May</p>{story}<p>All rights reserved</p>") for i in range(1, 4)]
+    pages += [(i, "news", f"<p>Quite another story, number {i}</p><p>All rights reserved</p>") for i in range(4, 9)]
+    got = {r.page_id: r for r in drop_boilerplate(spark.createDataFrame(pages, "page_id int, host string, html string"), F.col("host"), html_lines(F.col("html"))).collect()}
+    assert {r.n_dropped for r in got.values()} == {1} and len(got) == 8
+    assert got[2].text == "Updated 2 May\nThe council met on Monday.\nIt agreed on a new bridge over the river.\nWorks start soon."
+
+
+def test_repetitive_texts_match_without_all_pairs_in_memory():
+    def longest(text, item):
+        """(place in the item, in the text, words) of all matches that can't begin earlier."""
+        found = []
+        for i in range(len(item)):
+            for k in range(len(text)):
+                n = 0
+                while i + n < len(item) and k + n < len(text) and item[i + n] == text[k + n]:
+                    n += 1
+                if n >= min(10, len(item)) and not (i and k and item[i - 1] == text[k - 1]):
+                    found.append((i, k, n))
+        return sorted(found)
+
+    rng = random.Random(3)
+    texts = [["go"] * 40, ["go"] * 25 + ["stop"] + ["go"] * 15, rng.choices(["go", "stop"], weights=[9, 1], k=300), ["x", "go", "stop"]]
+    items = [["go"] * 12, ["stop", *["go"] * 30, "stop"], rng.choices(["go", "stop"], weights=[9, 1], k=60), ["go", "stop"]]
+    block = read_items([str(i) for i in range(len(items))], [" ".join(w) for w in items], 10)
+    (found,) = (part.field("matches").to_pylist() for part in matches_in(pa.array([" ".join(t) for t in texts]), [block]))
+    for text, matches in zip(texts, found):
+        for i, item in enumerate(items):
+            assert sorted((m["item_word"], m["doc_word"], m["n_words"]) for m in matches if m["item_id"] == str(i)) == longest(text, item)
+
+    # As many pairs of equal windows as words in the text times words in the item.
+    block = read_items(["much"], ["go " * 1000], 10)
+    tracemalloc.start()
+    parts = list(matches_in(pa.array(["go " * 200_000]), [block]))
+    assert tracemalloc.get_traced_memory()[1] < 600e6
+    tracemalloc.stop()
+    assert sum(p.field("n_hit")[0].as_py() for p in parts) == 200_000
+
+
 def test_mixture_reaches_weights_and_respects_supply(spark):
     rows = [(i, "web", "en", 10) for i in range(600)] + [(i, "web", "de", 10) for i in range(600, 610)] + [(i, "book", "en", 10) for i in range(610, 1000)] + [(1000, None, None, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, kind string, lang string, size int")
