@@ -1,13 +1,13 @@
 """Exact duplicates by naming blocks of text, without trusting a hash.
 
-The texts of a batch are cut into blocks of eight bytes.  Sorting the blocks gives
-each distinct one an integer name; sorting pairs of neighbouring names gives names
-for twice the length, and so on until one name stands for a whole text.  Two texts
+The texts of a batch are cut into blocks of eight bytes.  Each distinct block gets
+an integer name; distinct pairs of neighbouring names get names for twice the
+length, and so on until one name stands for a whole text.  Two texts
 of equal length have the same name exactly if they are equal.
 
 Tasks name the texts of their own batches first, so that copies in a batch become
-one.  The distinct texts that are left meet by length and a few of their blocks,
-and are named again.
+one.  The distinct texts that are left meet by a hash of the whole text, and are
+named again.
 """
 
 from __future__ import annotations
@@ -22,19 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm.scratch import Scratch
-from hirescope.llm.words import LOWER, mix, raw_bytes, slices
+from hirescope.llm.words import raw_bytes, slices
 
 _BLOCK = 8
 
 
-def _blocks(low: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _blocks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All texts as rows of 8-byte integers, the last one filled up with zeros; and how many each has."""
-    sizes = np.diff(at)
-    counts = -(-sizes // _BLOCK)
-    begins = np.concatenate([[0], np.cumsum(counts)]) * _BLOCK
-    padded = np.zeros(begins[-1], dtype=np.uint8)
-    padded[np.arange(len(low)) + np.repeat(begins[:-1] - at[:-1], sizes)] = low
-    return padded.view(np.uint64), counts
+    padded = b"".join([part for t in texts for part in (t, bytes(-len(t) % _BLOCK))])
+    return np.frombuffer(padded, dtype=np.uint64), np.array([-(-len(t) // _BLOCK) for t in texts], dtype=np.int64)
 
 
 def _names(blocks: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -43,7 +39,8 @@ def _names(blocks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     text, names = np.arange(len(counts)), blocks
     text, counts = text[counts > 0], counts[counts > 0]
     while len(text):
-        names = np.unique(names, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
+        # A dictionary numbers distinct values without sorting them.
+        names = pa.array(names).dictionary_encode().indices.to_numpy().astype(np.uint64) + np.uint64(1)
         first = np.concatenate([[0], np.cumsum(counts)])
         done = counts == 1
         final[text[done]] = names[first[:-1][done]]
@@ -58,27 +55,20 @@ def _names(blocks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return final
 
 
-def name_texts(low: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the index of the first text equal to it, and a key that equal texts share.
+def name_texts(texts: list[bytes], keys: np.ndarray) -> np.ndarray:
+    """For each text the index of the first text equal to it.
 
-    The key is made of the length and three blocks.  Only texts that share it with
-    another one are named in full.
+    Equal texts must have equal keys.  Only texts that share theirs with another one are named.
     """
-    sizes = np.diff(at)
-    blocks, counts = _blocks(low, at)
-    first = np.cumsum(counts) - counts
-    key = mix(sizes.astype(np.uint64))
-    for part in (0, 1, 2):
-        chosen = np.where(counts > 0, first + part * np.maximum(counts - 1, 0) // 2, 0)
-        key = mix(key ^ np.where(counts > 0, blocks[chosen] if len(blocks) else 0, 0).astype(np.uint64) + np.uint64(part))
-    same_as = np.arange(len(sizes))
-    _, group, often = np.unique(key, return_inverse=True, return_counts=True)
+    same_as = np.arange(len(texts))
+    _, group, often = np.unique(keys, return_inverse=True, return_counts=True)
     unclear = np.flatnonzero(often[group] > 1)
     if len(unclear):
-        names = _names(blocks[np.repeat(often[group] > 1, counts)], counts[unclear])
-        _, leader, own = np.unique(np.stack([sizes[unclear], names]), axis=1, return_index=True, return_inverse=True)
+        shared = [texts[i] for i in unclear]
+        names = _names(*_blocks(shared))
+        _, leader, own = np.unique(np.stack([[len(t) for t in shared], names]), axis=1, return_index=True, return_inverse=True)
         same_as[unclear] = unclear[leader[own.ravel()]]
-    return same_as, key.view(np.int64)
+    return same_as
 
 
 def _name_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,15 +78,16 @@ def _name_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         done = 0
         for part in slices(batch.column("text"), 16 << 20):
             held, at = raw_bytes(part)
-            low = LOWER[held]
-            same_as, key = name_texts(low, at)
-            data, leads = low.tobytes(), same_as == np.arange(len(part))
-            ends = at.tolist()
-            texts = [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            low, ends = held.tobytes().lower(), at.tolist()
+            texts = [low[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            hashes = [hashlib.sha256(t) for t in texts]
+            key = np.frombuffer(b"".join([h.digest()[:8] for h in hashes]), dtype=np.int64)
+            same_as = name_texts(texts, key)
+            leads = same_as == np.arange(len(part))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(done, len(part)),
-                    pa.array([hashlib.sha256(t).hexdigest() for t in texts]),
+                    pa.array([h.hexdigest() for h in hashes]),
                     pa.array(row + np.arange(len(part))),
                     pa.array(row + same_as),
                     pa.array(key, mask=~leads),
@@ -118,8 +109,7 @@ def _name_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = [k for k, _, _ in carried] + batch.column("key").to_pylist()
         units = np.array([u for _, u, _ in carried] + batch.column("unit").to_pylist(), dtype=np.int64)
         texts = [t for _, _, t in carried] + batch.column("text").to_pylist()
-        at = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-        same_as, _ = name_texts(np.frombuffer(b"".join(texts), dtype=np.uint8), at)
+        same_as = name_texts(texts, np.array(keys, dtype=np.int64))
         new = slice(len(carried), None)
         yield pa.RecordBatch.from_arrays([pa.array(units[new]), pa.array(units[same_as][new])], names=["unit", "leader"])
         carried = [(keys[i], int(units[i]), texts[i]) for i in range(len(texts)) if keys[i] == keys[-1] and same_as[i] == i]

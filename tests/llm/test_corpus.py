@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirescope.llm import ngram_join
 from hirescope.llm.components import connected_components
 from hirescope.llm.decontaminate import benchmark_matches, decontaminate, matches_in, read_items
-from hirescope.llm.exact_dedup import exact_duplicates
+from hirescope.llm.exact_dedup import _name_batches, exact_duplicates
 from hirescope.llm.line_dedup import drop_boilerplate, html_lines
 from hirescope.llm.mixing import mix
 from hirescope.llm.personal_data import luhn, mod97, personal_data, personal_spans
@@ -276,3 +276,12 @@ def test_shards_are_even_and_mixed(docs):
         counts = [sum(r.source == source for r in part) for part in by_shard.values()]
         assert max(counts) - min(counts) <= 2
     assert shard(docs.limit(0), 4).count() == 0
+
+
+def test_texts_that_differ_in_the_middle_are_not_brought_together():
+    """Invented form letters of one length, whose beginning, middle and end are equal."""
+    letters = [f"{'a' * 40}{i:08d}{'b' * 200}" for i in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(letters * 2)], names=["id", "text"])
+    (named,) = _name_batches(iter([batch]))
+    assert len(set(named["key"].drop_null().to_pylist())) == 50
+    assert named["unit"].to_pylist() == [*range(50)] * 2
