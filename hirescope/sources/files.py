@@ -14,7 +14,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from hirescope.operators.landing import POSTING_TEXT_COLUMNS
 
@@ -120,8 +120,24 @@ def _csv_records(spark: SparkSession, path: str) -> list[DataFrame]:
     return found
 
 
+def _as_written(kind: DataType) -> DataType:
+    """The type that keeps all values below ``kind`` as they are written."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _as_written(f.dataType)) for f in kind])
+    return ArrayType(_as_written(kind.elementType)) if isinstance(kind, ArrayType) else StringType()
+
+
 def _json_records(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The records of all JSON files in ``path``.
+
+    To keep a number as text, Spark reads it from the file a second time, with some
+    kilobytes around it.  Columns of whole numbers are therefore read as numbers.
+    """
     files = spark.read.option("pathGlobFilter", "*.json")
     if files.format("binaryFile").load(path).select("path").isEmpty():
         return []
-    return [_located(spark.read.option("pathGlobFilter", "*.json").options(multiLine="true", primitivesAsString="true").json(path))]
+    found = spark.read.options(pathGlobFilter="*.json", multiLine="true").json(path).schema
+    whole = [f.name for f in found if isinstance(f.dataType, LongType)]
+    schema = StructType([StructField(f.name, f.dataType if f.name in whole else _as_written(f.dataType)) for f in found])
+    records = _located(spark.read.schema(schema).options(pathGlobFilter="*.json", multiLine="true").json(path))
+    return [records.withColumns({c: _column(c).cast("string") for c in whole})]

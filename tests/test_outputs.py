@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirescope.operators.calls import CALL_COLUMNS
 from hirescope.operators.landing import land_lines
 from hirescope.plans import analysis, outputs
-from hirescope.sources.files import read_posting_csv, read_posting_json, write_csv
+from hirescope.sources.files import read_board_files, read_posting_csv, read_posting_json, write_csv
 
 
 def test_csv_files_with_differing_headers(spark, tmp_path):
@@ -102,3 +102,12 @@ def test_published_features_read_back_unchanged(spark, small_dir, tmp_path):
     texts = spark.read.options(header="true", multiLine="true", escape='"')
     assert texts.csv(str(tmp_path / "salaried_postings")).count() == features.where("has_salary = 1").count()
     assert texts.csv(str(tmp_path / "clean_postings")).count() == features.count()
+
+
+def test_whole_numbers_are_read_with_their_record(spark, tmp_path, capsys):
+    """Numbers read as text would be fetched from the file one by one."""
+    (tmp_path / "feed.json").write_text('[{"pay": 15000000, "rate": 2.50, "note": 7, "tags": [1, "a"]}, {"pay": null, "rate": 3, "note": "x"}]')
+    records = read_board_files(spark, str(tmp_path))
+    assert [(r.pay, r.rate, r.note, r.tags) for r in records.orderBy("line_no").collect()] == [("15000000", "2.50", "7", ["1", "a"]), (None, "3", "x", None)]
+    records.explain("formatted")
+    assert "pay:bigint" in capsys.readouterr().out
