@@ -31,3 +31,9 @@ def test_skills_of_postings(spark):
         (["cloud"], 0, 1, None, None, 0, "Cloud/DevOps"),
         ([], 0, 0, None, None, 0, "General"),
     ]
+
+
+def test_search_text_keeps_signs_of_skill_names_and_drops_accents(spark):
+    text = "Kỹ sư  C++/C#,\u00a0(.NET) Trie\u0302\u0323n khai CI/CD – Node.js!"
+    found = spark.createDataFrame([(text,)], "t string").select(K.search_text(F.col("t"))).first()[0]
+    assert found == "ky su c++/c# .net trien khai ci/cd node.js "
