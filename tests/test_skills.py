@@ -1,6 +1,8 @@
 """Skill features of postings, from a small vocabulary."""
 
-from hirescope.operators.skills import add_skill_features, vocabulary_from_df
+from pyspark.sql import functions as F
+
+from hirescope.operators.skills import add_skill_features, search_text, vocabulary_from_df
 
 TERMS = [
     ("java", "java", "language", 1, ["java", "backend"]),
@@ -35,5 +37,5 @@ def test_skills_of_postings(spark):
 
 def test_search_text_keeps_signs_of_skill_names_and_drops_accents(spark):
     text = "Kỹ sư  C++/C#,\u00a0(.NET) Trie\u0302\u0323n khai CI/CD – Node.js!"
-    found = spark.createDataFrame([(text,)], "t string").select(K.search_text(F.col("t"))).first()[0]
+    found = spark.createDataFrame([(text,)], "t string").select(search_text(F.col("t"))).first()[0]
     assert found == "ky su c++/c# .net trien khai ci/cd node.js "
