@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from hirescope.operators.skills import add_skill_features, search_text, vocabulary_from_df
+from hirescope.operators.skills import add_skill_features, search_text, skill_terms_present, vocabulary_from_df
 
 TERMS = [
     ("java", "java", "language", 1, ["java", "backend"]),
@@ -39,3 +39,16 @@ def test_search_text_keeps_signs_of_skill_names_and_drops_accents(spark):
     text = "Kỹ sư  C++/C#,\u00a0(.NET) Trie\u0302\u0323n khai CI/CD – Node.js!"
     found = spark.createDataFrame([(text,)], "t string").select(search_text(F.col("t"))).first()[0]
     assert found == "ky su c++/c# .net trien khai ci/cd node.js "
+
+
+def test_skills_of_one_word_need_no_pattern_each(spark):
+    schema = "alias string, term string, kind string, priority int, flag_groups array<string>"
+    text = spark.createDataFrame([("word7 word70 c++ word3.js aword5 data word8",)], "t string")
+
+    def found(n_words):
+        terms = [(f"word{i}", f"term{i}", "tool", None, ["data"]) for i in range(n_words)] + [("c++", "c++", "language", 1, ["backend"]), ("data word8", "pair", "tool", None, [])]
+        return text.select(skill_terms_present(F.col("t"), vocabulary_from_df(spark.createDataFrame(terms, schema))).alias("terms"))
+
+    assert found(50).first().terms == ["c++", "pair", "term3", "term7", "term8"]
+    patterns = [found(n)._jdf.queryExecution().analyzed().toString().lower().count("rlike") for n in (1, 50)]
+    assert patterns[0] == patterns[1] > 0
