@@ -64,9 +64,11 @@ def frequent_ngrams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column(0), n)]), return_counts=True)
-            often = times >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(times[often])], names=["gram", "times"])
+            grams = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column(0), n)])
+            grams.sort()
+            # Of each n-gram all but its first two places; most n-grams have none, so little is copied.
+            often, further = np.unique(grams[2:][grams[2:] == grams[:-2]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(further + 2)], names=["gram", "times"])
 
     counted = texts.mapInArrow(count, "gram bigint, times bigint").groupBy("gram").agg(F.sum("times").alias("times"))
     top = counted.orderBy(F.desc("times"), "gram").limit(FREQUENT_LIMIT).toArrow()

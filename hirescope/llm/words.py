@@ -22,7 +22,7 @@ LETTERS_AND_DIGITS = (_BYTES >= 0x80) | ((_BYTES >= 0x30) & (_BYTES <= 0x39)) |
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 17
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -42,10 +42,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Cut a string array into slices of about ``max_bytes``; a longer text comes alone.
 
-    Null texts become empty ones.
+    Null texts become empty ones.  Splitting a slice into words takes many times its size in
+    memory, in every Python worker of an executor at once, so slices are small.
     """
     texts = texts.fill_null("")
     if not len(texts):
