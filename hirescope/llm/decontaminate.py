@@ -191,7 +191,7 @@ def benchmark_matches(benchmark: DataFrame, text: Column | str, id_col: str = "i
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         items = [b.value for b in blocks]
         for texts in batches:
-            yield pa.concat_arrays([*matches_in(texts, items)])
+            yield from matches_in(texts, items)
 
     # Marked so that Spark runs it once where both a filter and a column need it.
     return F.arrow_udf(_typed(find), MATCHES).asNondeterministic()(text)

@@ -46,9 +46,18 @@ _FEATURES = "struct<size:int,set_id:bigint,rare:array<bigint>>"
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-grams of each text."""
+    for part in _sets_by_slice(texts, n):
+        yield from part
+
+
+def _sets_by_slice(texts: pa.Array, n: int) -> Iterator[list[np.ndarray]]:
+    """``_sets`` for a slice of the texts at a time.
+
+    N-grams take more memory than their texts, both here and where Spark reads them, so
+    columns of n-grams are handed over slice by slice.
+    """
     for part in slices(texts):
-        for grams in ngrams(split_words(part, BLANK_SEPARATED), n):
-            yield np.unique(grams)
+        yield [np.unique(grams) for grams in ngrams(split_words(part, BLANK_SEPARATED), n)]
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -93,9 +102,9 @@ def _features(docs: DataFrame, n: int, percent: int) -> Column:
 
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         often, times = frequent.value
-        for texts in batches:
+        for sets in (part for texts in batches for part in _sets_by_slice(texts, n)):
             sizes, ids, rare = [], [], []
-            for grams in _sets(texts, n):
+            for grams in sets:
                 sizes.append(len(grams))
                 ids.append(_set_id(grams) if len(grams) else None)
                 rare.append(_rare_part(grams, often, times, percent) if len(grams) else grams)
@@ -110,8 +119,7 @@ def _features(docs: DataFrame, n: int, percent: int) -> Column:
 
 def _whole_sets(n: int):
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            sets = list(_sets(texts, n))
+        for sets in (part for texts in batches for part in _sets_by_slice(texts, n)):
             ends = np.cumsum([0, *map(len, sets)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
             yield pa.StructArray.from_arrays([pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), lists], names=["set_id", "grams"])
@@ -171,32 +179,24 @@ def _crowd_pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     return pairs.where(reach >= _least_overlap(percent)).select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")).distinct()
 
 
-def _may_be_among(ids: DataFrame) -> Column:
-    """True for every ``id`` that ``ids`` has, and false for nearly all others.
+def _may_be_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with an ``id`` that ``ids`` has, and few others.
 
     The filter has one bit per hash value, so its size is fixed.  When very many ids fill
-    it, it lets more rows through than it need, but never holds back a right one.
+    it, it lets more rows through than it need, but never holds back a right one.  Spark
+    looks the bits up itself: a second Python worker per task would need memory of its own.
     """
     place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    bits = F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))"))
-    held = ids.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(bits.alias("bits")).toArrow()
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    words[held["word"].to_numpy()] = held["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(words)
-
-    def among(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for places in batches:
-            at = places.to_numpy()
-            yield pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    among.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(among, "boolean")(place)
+    word, bit = F.floor(place / 64), (place % 64).cast("int")
+    bits = F.bit_or(F.expr("shiftleft(1L, bit)"))
+    held = ids.select(word.alias("_word"), bit.alias("bit")).groupBy("_word").agg(bits.alias("_bits"))
+    return rows.join(F.broadcast(held), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).select(*rows.columns)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The pairs that are similar when all their n-grams are compared, and the n-grams of all sets in ``pairs``."""
     nodes = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "id"), "set_id"), "nodes")
-    texts = docs.where(_may_be_among(nodes)).join(nodes, "id").select("set_id", _whole_sets(n)("text").alias("s"))
+    texts = _may_be_among(docs, nodes).join(nodes, "id").select("set_id", _whole_sets(n)("text").alias("s"))
     # An id may come with several texts, of which only one has the set that was asked for.
     whole = scratch.keep(texts.where("set_id = s.set_id").select("set_id", "s.grams").dropDuplicates(["set_id"]), "whole")
     a, b = (whole.select(F.col("set_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("a", "b"))
