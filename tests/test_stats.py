@@ -36,6 +36,13 @@ def test_spearman_matches_pandas_with_pairwise_nulls(spark):
             assert abs(r["rho"] - w) < 1e-9
 
 
+def test_spearman_pairs_up_values_once(spark):
+    df = spark.createDataFrame([(1.0, 2), (1.0, 2), (2.0, 1), (None, 3)], "a double, b int")
+    out = ST.spearman_pairs(df, ["a", "b"])
+    assert {(r["feature_a"], r["feature_b"]): round(r["rho"], 9) for r in out.collect()} == {("a", "a"): 1, ("b", "b"): 1, ("a", "b"): -1, ("b", "a"): -1}
+    assert "Generate" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_histogram_counts_and_edges(spark):
     vals = [1.0, 2.0, 2.0, 3.5, 10.0]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
