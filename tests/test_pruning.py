@@ -34,3 +34,9 @@ def test_clean_table_is_built_without_skill_features(spark, small_dir, tmp_path,
 def test_salary_and_texts_take_one_python_pass(spark, small_dir, capsys):
     postings.standardized(spark, small_dir, "job_title_group", "salary_avg").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_long_texts_are_not_moved_to_compare_lines(spark, small_dir, capsys):
+    postings.exact_dedup_keys(spark, small_dir).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("job_description" in columns for columns in moved)
