@@ -32,3 +32,11 @@ def test_normalize_whitespace_markers_and_nfc(spark):
     out = _one(spark, T.normalize, nfd)
     assert out == "Hà Nội" and unicodedata.is_normalized("NFC", out)
     assert _one(spark, T.normalize, out) == out
+
+
+def test_both_ways_to_slugs_agree_on_every_character(spark):
+    codes = [c for c in [*range(1, 0x10000), 0x1D167, 0x1D400, 0x1F600, 0x10FFFF] if not 0xD800 <= c < 0xE000]
+    rows = [("".join(f"x{chr(c)}Y {chr(c)} " for c in codes[at : at + 500]),) for at in range(0, len(codes), 500)]
+    texts = spark.createDataFrame([*rows, (None,), (" ",)], "value string")
+    both = texts.select(T.normalize_with_slug(F.col("value")).alias("long")).select("long.*")
+    assert both.where(~F.col("slug").eqNullSafe(T.slug(F.col("text")))).collect() == []
